@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from edumart.operators.funnel import enrich_funnel, user_course_funnel
+
 
 def _cols(keys: str | Sequence[str]) -> list[str]:
     return [keys] if isinstance(keys, str) else list(keys)
@@ -175,3 +177,52 @@ def batch_watermarks(rows: DataFrame, time_col: str, load_col: str = "_loaded_at
 
 def key_match(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> list[Column]:
     return [left[k].eqNullSafe(right[k]) for k in keys]
+
+
+FUNNEL_KEYS = ("user_id", "course_id", "event_type")
+
+
+def refresh_funnel(target: DataFrame, all_events: DataFrame, mode: str = "new_groups",
+                   new_events: DataFrame | None = None) -> DataFrame:
+    """Next state of the user-course funnel table after new events arrived.
+
+    ``new_groups``: aggregate all events and merge only groups whose first
+    event time is strictly later than the table's latest one; existing groups
+    keep their totals even when they grew, and groups with no time never
+    enter.  ``exact``: recompute every group touched by ``new_events`` over all
+    events and replace those groups (null ids are group values), which equals a
+    full rebuild while aggregating only the touched groups.
+    """
+    if mode == "new_groups":
+        groups = user_course_funnel(all_events)
+        empty, mark = high_water_mark(target, "first_event_time")
+        if empty:
+            return groups
+        if mark is None:
+            return target
+        fresh = groups.filter(F.col("first_event_time") > F.lit(mark))
+        return upsert(target, fresh, list(FUNNEL_KEYS))
+    if mode == "exact":
+        if new_events is None:
+            raise ValueError("exact refresh needs the new events")
+        touched = new_events.select(*FUNNEL_KEYS).distinct()
+        cond = [all_events[k].eqNullSafe(touched[k]) for k in FUNNEL_KEYS]
+        regrouped = user_course_funnel(all_events.join(touched, cond, "left_semi"))
+        return upsert(target, regrouped, list(FUNNEL_KEYS), null_safe=True)
+    raise ValueError(f"unknown refresh mode {mode!r}")
+
+
+def refresh_enriched_funnel(target: DataFrame, all_events: DataFrame, courses: DataFrame, users: DataFrame) -> DataFrame:
+    """Next state of the enriched funnel table: merge enriched groups newer than its latest first time.
+
+    Identical enriched rows (from repeated user rows) are merged once, keyed on
+    user, course and event type.
+    """
+    enriched = enrich_funnel(user_course_funnel(all_events), courses, users)
+    empty, mark = high_water_mark(target, "first_event_time")
+    if empty:
+        return enriched
+    if mark is None:
+        return target
+    fresh = enriched.filter(F.col("first_event_time") > F.lit(mark)).distinct()
+    return upsert(target, fresh, list(FUNNEL_KEYS))

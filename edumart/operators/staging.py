@@ -113,7 +113,8 @@ def stg_interactions(user_interactions: DataFrame) -> DataFrame:
     )
 
 
-def base_enrollments(enrollments: DataFrame) -> DataFrame:
+def base_enrollments(enrollments: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """The base columns; ``keep`` names source columns carried along unchanged (such as the load time)."""
     return enrollments.select(
         F.col("enrollment_id").cast("long").alias("enrollment_id"),
         F.col("user_id").cast("long").alias("user_id"),
@@ -123,10 +124,12 @@ def base_enrollments(enrollments: DataFrame) -> DataFrame:
         F.col("source").cast("string").alias("enrollment_source"),
         F.col("is_trial").cast("boolean").alias("enrollment_is_trial"),
         F.col("updated_at").cast(TS).alias("enrollment_updated_at"),
+        *keep,
     )
 
 
-def base_views(course_views: DataFrame) -> DataFrame:
+def base_views(course_views: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """The base columns; ``keep`` names source columns carried along unchanged (such as the load time)."""
     return course_views.select(
         F.col("view_id").cast("long").alias("view_id"),
         F.col("user_id").cast("long").alias("user_id"),
@@ -134,10 +137,12 @@ def base_views(course_views: DataFrame) -> DataFrame:
         F.col("view_date").cast(TS).alias("event_timestamp"),
         F.col("duration_seconds").cast("long").alias("view_duration"),
         F.col("session_id").cast("string").alias("view_session_id"),
+        *keep,
     )
 
 
-def base_completions(completions: DataFrame) -> DataFrame:
+def base_completions(completions: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """The base columns; ``keep`` names source columns carried along unchanged (such as the load time)."""
     return completions.select(
         F.col("completion_id").cast("long").alias("completion_id"),
         F.col("user_id").cast("long").alias("user_id"),
@@ -145,10 +150,12 @@ def base_completions(completions: DataFrame) -> DataFrame:
         F.col("completion_date").cast(TS).alias("event_timestamp"),
         F.col("score").cast("double").alias("completion_score"),
         F.col("time_to_complete_days").cast("long").alias("completion_days"),
+        *keep,
     )
 
 
-def base_feedbacks(feedbacks: DataFrame) -> DataFrame:
+def base_feedbacks(feedbacks: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """The base columns; ``keep`` names source columns carried along unchanged (such as the load time)."""
     return feedbacks.select(
         F.col("feedback_id").cast("long").alias("feedback_id"),
         F.col("user_id").cast("long").alias("user_id"),
@@ -156,6 +163,7 @@ def base_feedbacks(feedbacks: DataFrame) -> DataFrame:
         F.col("submitted_at").cast(TS).alias("event_timestamp"),
         F.col("rating").cast("double").alias("feedback_rating"),
         F.col("helpful_votes").cast("long").alias("feedback_helpful_votes"),
+        *keep,
     )
 
 
