@@ -69,3 +69,33 @@ class Bronze:
         if name in BRONZE_TABLES:
             return self[name]
         raise AttributeError(name)
+
+
+# Declared types of the bronze tables, used when a feed lands as text (CSV).
+BRONZE_DDL = {
+    "users": "user_id BIGINT, email STRING, full_name STRING, signup_date DATE, gender STRING, country STRING, "
+             "age BIGINT, education_level STRING, employment_status STRING, interests STRING, "
+             "marketing_source STRING, is_premium BOOLEAN, created_at TIMESTAMP_NTZ, updated_at TIMESTAMP_NTZ",
+    "courses": "course_id BIGINT, title STRING, description STRING, category STRING, level STRING, "
+               "duration_hours DOUBLE, language STRING, instructor_id BIGINT, price DECIMAL(10,2), "
+               "release_date DATE, is_certified BOOLEAN, created_at TIMESTAMP_NTZ, updated_at TIMESTAMP_NTZ",
+    "instructors": "instructor_id BIGINT, full_name STRING, expertise STRING, rating DOUBLE, "
+                   "years_of_experience BIGINT, verified BOOLEAN, country STRING, created_at TIMESTAMP_NTZ, "
+                   "updated_at TIMESTAMP_NTZ",
+    "campaigns": "campaign_id BIGINT, campaign_name STRING, start_date TIMESTAMP_NTZ, end_date TIMESTAMP_NTZ, "
+                 "budget_usd DOUBLE, platform STRING, target_audience STRING, cta STRING, impressions BIGINT, "
+                 "clicks BIGINT, signups BIGINT, enrollments BIGINT, created_at TIMESTAMP_NTZ, updated_at TIMESTAMP_NTZ",
+    "enrollments": "enrollment_id BIGINT, user_id BIGINT, course_id BIGINT, enrollment_date TIMESTAMP_NTZ, "
+                   "campaign_id BIGINT, source STRING, is_trial BOOLEAN, updated_at TIMESTAMP_NTZ, "
+                   "_loaded_at TIMESTAMP_NTZ",
+    "course_views": "view_id BIGINT, user_id BIGINT, course_id BIGINT, view_date TIMESTAMP_NTZ, "
+                    "duration_seconds BIGINT, from_landing_page BOOLEAN, session_id STRING, _loaded_at TIMESTAMP_NTZ",
+    "completions": "completion_id BIGINT, user_id BIGINT, course_id BIGINT, completion_date TIMESTAMP_NTZ, "
+                   "score DOUBLE, time_to_complete_days BIGINT, _loaded_at TIMESTAMP_NTZ",
+    "feedbacks": "feedback_id BIGINT, user_id BIGINT, course_id BIGINT, rating DOUBLE, submitted_at TIMESTAMP_NTZ, "
+                 "helpful_votes BIGINT, created_at TIMESTAMP_NTZ, updated_at TIMESTAMP_NTZ, _loaded_at TIMESTAMP_NTZ",
+    "user_interactions": "interaction_id BIGINT, user_id BIGINT, event_type STRING, course_id BIGINT, "
+                         "timestamp TIMESTAMP_NTZ, device_type STRING, location STRING, referral_source STRING, "
+                         "session_duration_seconds BIGINT, session_id STRING, created_at TIMESTAMP_NTZ, "
+                         "updated_at TIMESTAMP_NTZ, event_category STRING, _loaded_at TIMESTAMP_NTZ",
+}
