@@ -103,13 +103,17 @@ INTERACTION_COLUMNS = [
 ]
 
 
-def stg_interactions(user_interactions: DataFrame) -> DataFrame:
-    """The click stream with ``interaction_``-prefixed typed columns; event type case is kept."""
+def stg_interactions(user_interactions: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """The click stream with ``interaction_``-prefixed typed columns; event type case is kept.
+
+    ``keep`` names source columns carried along unchanged (such as the load time).
+    """
     return user_interactions.select(
         F.col("interaction_id").cast("long").alias("interaction_id"),
         F.col("user_id").cast("long").alias("user_id"),
         F.col("course_id").cast("long").alias("course_id"),
         *[F.col(src).cast(t).alias(dst) for src, dst, t in INTERACTION_COLUMNS],
+        *keep,
     )
 
 

@@ -9,6 +9,7 @@ loops, so plans stay short however many runs a job chains.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 LAYERS = ("bronze", "silver", "gold")
@@ -77,3 +78,23 @@ class Lake:
 
     def version_path(self, layer: str, name: str, version: int) -> str:
         return self._version_path(layer, name, version)
+
+    def read_version(self, layer: str, name: str, version: int) -> DataFrame:
+        return self.spark.read.parquet(self._version_path(layer, name, version))
+
+    # Durable pointer to the latest committed version, for jobs that restart.
+    def mark_current(self, layer: str, name: str, version: int) -> None:
+        marker = self.spark.createDataFrame([(version,)], "version long").coalesce(1)
+        marker.write.mode("overwrite").parquet(f"{self.path(layer, name)}/_current")
+        self._versions[(layer, name)] = version
+
+    def marked_version(self, layer: str, name: str) -> int | None:
+        try:
+            row = self.spark.read.parquet(f"{self.path(layer, name)}/_current").first()
+        except AnalysisException:
+            return None
+        return None if row is None else int(row[0])
+
+    def read_marked(self, layer: str, name: str) -> DataFrame | None:
+        v = self.marked_version(layer, name)
+        return None if v is None else self.read_version(layer, name, v)
