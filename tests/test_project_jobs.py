@@ -21,13 +21,13 @@ def test_data_tests_run_reports_each_rule(spark, request, which):
     assert len(errors) == 10 and all(rows[k]["failures"] is None for k in errors)
     assert all((r["status"] == "pass") == (r["failures"] == 0) for r in rows.values() if r["status"] != "error")
     dup_views = con.sql("SELECT count(*) FROM (SELECT view_id FROM course_views WHERE view_id IS NOT NULL "
-                        "GROUP BY 1 HAVING count(*) > 1)").fetchone()[0]
+                        "GROUP BY 1 HAVING count(*) > 1)").fetchall()[0][0]
     assert rows[("base_views", "view_id", "unique")]["failures"] == dup_views
     orphans = con.sql("SELECT count(*) FROM enrollments e WHERE campaign_id IS NOT NULL AND NOT EXISTS "
-                      "(SELECT 1 FROM campaigns c WHERE c.campaign_id = e.campaign_id)").fetchone()[0]
+                      "(SELECT 1 FROM campaigns c WHERE c.campaign_id = e.campaign_id)").fetchall()[0][0]
     assert rows[("base_enrollments", "campaign_id", "relationships")]["failures"] == orphans
     inverted = con.sql("SELECT count(*) FROM campaigns WHERE CAST(end_date AS DATE) <= CAST(start_date AS DATE)"
-                       ).fetchone()[0]
+                       ).fetchall()[0][0]
     assert rows[("dim_campaigns", "end_date", "greater_than")]["failures"] == inverted
 
 
