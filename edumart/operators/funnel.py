@@ -17,6 +17,9 @@ enrollment", so per pair we only need minima and maxima of event times.
 
 from __future__ import annotations
 
+import datetime as dt
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -142,14 +145,29 @@ def stage_times(events: DataFrame, keys=PAIR, with_campaign: bool = True) -> Dat
         F.max(_time_of("feedback")).alias("max_feedback_dt"),
     ]
     if with_campaign:
-        first = F.when(
-            _is("enrollment") & F.col("event_timestamp").isNotNull(),
-            F.struct(F.col("event_timestamp"), F.col("event_id"), F.col("campaign_id")),
-        )
-        aggs.append(F.min(first).alias("first_enrollment"))
+        aggs.append(F.min_by("campaign_id", _enrollment_order()).alias("first_campaign_id"))
     return events.groupBy(*keys).agg(*aggs)
 
 
+_EPOCH = dt.datetime(1970, 1, 1)
+_TWO_64 = Decimal(2) ** 64
+_TWO_63 = Decimal(2) ** 63
+
+
+def _enrollment_order() -> Column:
+    """One exact number ordering enrollments by event time, then by id; null for other rows.
+
+    Packing (time in microseconds, id) into a decimal(38,0) keeps the
+    aggregation buffer fixed-width, so Spark plans a hash aggregate with
+    map-side partial aggregation rather than sorting every event.
+    """
+    micros = F.timestamp_diff("MICROSECOND", F.lit(_EPOCH).cast("timestamp_ntz"), F.col("event_timestamp"))
+    event_id = F.coalesce(F.col("event_id").cast("decimal(38,0)"), F.lit(_TWO_63 - 1).cast("decimal(38,0)"))
+    key = micros.cast("decimal(38,0)") * F.lit(_TWO_64).cast("decimal(38,0)") + (
+        event_id + F.lit(_TWO_63).cast("decimal(38,0)"))
+    return F.when(_is("enrollment") & F.col("event_timestamp").isNotNull(), key.cast("decimal(38,0)"))
+
+
 def _reached(later: str, earlier: str) -> Column:
     return F.coalesce((F.col(later) >= F.col(earlier)).cast("int"), F.lit(0))
 
@@ -157,7 +175,7 @@ def _reached(later: str, earlier: str) -> Column:
 def flags_from_stage_times(times: DataFrame, keys=PAIR, with_campaign: bool = True) -> DataFrame:
     out = [*keys]
     if with_campaign:
-        out.append(F.col("first_enrollment.campaign_id").alias("campaign_id"))
+        out.append(F.col("first_campaign_id").alias("campaign_id"))
     out += [
         F.coalesce(F.col("has_enroll"), F.lit(0)).cast("int").alias("did_enroll"),
         _reached("max_view_dt", "min_enroll_dt").alias("did_view"),

@@ -89,19 +89,24 @@ def build_fct_user_course_funnel(spark: SparkSession, source_dir: str, lake_root
     return lake.write(f, "gold", "fct_user_course_funnel")
 
 
+def enriched_funnel(b: Bronze) -> DataFrame:
+    """The enriched user-course funnel as one lazy plan over the bronze feeds."""
+    f = funnel.user_course_funnel(funnel_events(b))
+    return funnel.enrich_funnel(f, staging.stg_courses(b.courses), staging.stg_users(b.users))
+
+
 def build_agg_user_course_funnel(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
     lake = _lake(spark, lake_root, "gold")
-    b = Bronze(spark, source_dir)
-    fct = lake.write(funnel.user_course_funnel(funnel_events(b)), "gold", "fct_user_course_funnel")
-    enriched = funnel.enrich_funnel(fct, staging.stg_courses(b.courses), staging.stg_users(b.users))
-    return lake.write(enriched, "gold", "agg_user_course_funnel")
+    return lake.write(enriched_funnel(Bronze(spark, source_dir)), "gold", "agg_user_course_funnel")
 
 
 def build_agg_funnel_mart(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
-    """The marketing funnel mart, with the funnel tables it rests on written to gold."""
+    """The marketing funnel mart, built in one plan from the feeds and written to gold.
+
+    (:func:`funnel_mart_build` also writes every table it rests on.)
+    """
     lake = _lake(spark, lake_root, "gold")
-    enriched = build_agg_user_course_funnel(spark, source_dir, lake.root)
-    mart = lake.write(funnel.funnel_mart(enriched), "gold", "agg_funnel_mart")
+    mart = lake.write(funnel.funnel_mart(enriched_funnel(Bronze(spark, source_dir))), "gold", "agg_funnel_mart")
     return mart.orderBy(*[F.asc_nulls_last(k) for k in funnel.MART_KEYS])
 
 
