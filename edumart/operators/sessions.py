@@ -21,39 +21,58 @@ from pyspark.sql import functions as F
 SESSION_COLUMNS = ["user_id", "session_start", "last_event", "events"]
 
 
-def _islands(items: DataFrame, gap: dt.timedelta) -> DataFrame:
-    """Merge (user_id, start, last, n) intervals into sessions."""
+def _islands(items: DataFrame, gap: dt.timedelta, by=("user_id",)) -> DataFrame:
+    """Merge (user_id, start, last, n) intervals into sessions within each ``by`` group."""
     g = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(gap.total_seconds()))
-    by_user = Window.partitionBy("user_id").orderBy("start", "last")
-    prior_end = F.max("last").over(by_user.rowsBetween(Window.unboundedPreceding, -1))
+    w = Window.partitionBy(*by).orderBy("start", "last")
+    prior_end = F.max("last").over(w.rowsBetween(Window.unboundedPreceding, -1))
     marked = items.withColumn("_new", F.when(prior_end.isNull() | (F.col("start") > prior_end + g), 1).otherwise(0))
-    numbered = marked.withColumn("_island", F.sum("_new").over(by_user.rowsBetween(Window.unboundedPreceding, 0)))
-    return numbered.groupBy("user_id", "_island").agg(
-        F.min("start").alias("session_start"),
-        F.max("last").alias("last_event"),
-        F.sum("n").cast("long").alias("events"),
-    ).select(*SESSION_COLUMNS)
+    numbered = marked.withColumn("_island", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    return numbered.groupBy(*by, "_island").agg(
+        F.min("start").alias("start"),
+        F.max("last").alias("last"),
+        F.sum("n").cast("long").alias("n"),
+    ).select("user_id", "start", "last", "n")
 
 
-def sessionize(events: DataFrame, gap: dt.timedelta = dt.timedelta(minutes=30), user_col: str = "user_id",
-               time_col: str = "timestamp") -> DataFrame:
-    """Sessions of a batch of events (rows with a null user or time are ignored; repeats count)."""
+def _as_sessions(items: DataFrame) -> DataFrame:
+    return items.select("user_id", F.col("start").alias("session_start"), F.col("last").alias("last_event"),
+                        F.col("n").alias("events"))
+
+
+# Width of the first-level buckets: a busy user's events are split by day, so
+# no single task orders all of one user's events.
+BUCKET_SECONDS = 86400
+
+
+def _points_to_intervals(events: DataFrame, gap: dt.timedelta, user_col: str, time_col: str) -> DataFrame:
+    """Sessions of raw events as intervals, built in two levels.
+
+    Level one forms sessions inside each (user, day) bucket; level two merges
+    those intervals per user, which joins sessions that cross a bucket edge.
+    The second level sees at most a few rows per user and day.
+    """
     pts = events.filter(F.col(user_col).isNotNull() & F.col(time_col).isNotNull()).select(
         F.col(user_col).alias("user_id"), F.col(time_col).alias("start"), F.col(time_col).alias("last"),
         F.lit(1).cast("long").alias("n"))
-    return _islands(pts, gap)
+    epoch = F.lit(dt.datetime(1970, 1, 1)).cast("timestamp_ntz")
+    bucketed = pts.withColumn("_bucket", F.floor(F.timestamp_diff("SECOND", epoch, F.col("start")) / BUCKET_SECONDS))
+    per_bucket = _islands(bucketed, gap, by=("user_id", "_bucket"))
+    return _islands(per_bucket, gap)
+
+
+def sessionize(events: DataFrame, gap: dt.timedelta = dt.timedelta(minutes=30), user_col: str = "user_id",
+               time_col: str = "timestamp") -> DataFrame:
+    """Sessions of a batch of events (rows with a null user or time are ignored; repeats count)."""
+    return _as_sessions(_points_to_intervals(events, gap, user_col, time_col))
 
 
 def merge_sessions(stored: DataFrame, events: DataFrame, gap: dt.timedelta = dt.timedelta(minutes=30),
                    user_col: str = "user_id", time_col: str = "timestamp") -> DataFrame:
     """The sessions table after adding ``events`` to ``stored`` sessions."""
     g = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(gap.total_seconds()))
-    pts = events.filter(F.col(user_col).isNotNull() & F.col(time_col).isNotNull()).select(
-        F.col(user_col).alias("user_id"), F.col(time_col).alias("start"), F.col(time_col).alias("last"),
-        F.lit(1).cast("long").alias("n"))
-    # Pre-merge the new points per user so a busy user's batch shrinks to its sessions.
-    fresh = _islands(pts, gap).select("user_id", F.col("session_start").alias("start"),
-                                      F.col("last_event").alias("last"), F.col("events").alias("n"))
+    # Pre-merge the new events so a busy user's batch shrinks to its sessions.
+    fresh = _points_to_intervals(events, gap, user_col, time_col)
     span = fresh.groupBy("user_id").agg(F.min("start").alias("_lo"), F.max("last").alias("_hi"))
     s = stored.join(span, "user_id", "left")
     touching = F.col("_lo").isNotNull() & (F.col("last_event") >= F.col("_lo") - g) & (
@@ -61,7 +80,7 @@ def merge_sessions(stored: DataFrame, events: DataFrame, gap: dt.timedelta = dt.
     untouched = s.filter(~touching | F.col("_lo").isNull()).select(*SESSION_COLUMNS)
     candidates = s.filter(touching).select(
         "user_id", F.col("session_start").alias("start"), F.col("last_event").alias("last"), F.col("events").alias("n"))
-    merged = _islands(candidates.unionByName(fresh), gap)
+    merged = _as_sessions(_islands(candidates.unionByName(fresh), gap))
     return untouched.unionByName(merged)
 
 
