@@ -146,7 +146,8 @@ def keep_after_marks(rows: DataFrame, time_col: str, load_col: str, target_empty
 
 
 def apply_load_batches(target: DataFrame, loads: DataFrame, key: str, time_col: str, load_col: str = "_loaded_at",
-                       order_by: Sequence[str] = (), target_time_col: str | None = None) -> DataFrame:
+                       order_by: Sequence[str] = (), target_time_col: str | None = None,
+                       target_state: tuple[bool, object] | None = None) -> DataFrame:
     """Apply one or more load batches, in load order, to a keyed base table.
 
     Per batch: keep rows strictly newer than the stored high-water mark (all
@@ -154,8 +155,12 @@ def apply_load_batches(target: DataFrame, loads: DataFrame, key: str, time_col:
     (greatest ``order_by``), replace stored rows with that key or insert.
     ``loads`` holds the base's columns plus ``load_col``; the result has the
     base's columns.  Equivalent to applying the batches one at a time.
+    ``target_state`` is ``(empty, mark)`` when already known (for example
+    observed when the target was written); otherwise the target is scanned.
     """
-    empty, mark = high_water_mark(target, target_time_col or time_col)
+    if target_state is None:
+        target_state = high_water_mark(target, target_time_col or time_col)
+    empty, mark = target_state
     kept = keep_after_marks(loads, time_col, load_col, empty, mark)
     if not empty and mark is None:
         kept = kept.limit(0)

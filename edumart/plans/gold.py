@@ -167,7 +167,7 @@ def funnel_by_campaign(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB, over views named like the bronze tables), used by the
+# Check SQL (DuckDB, over views named like the bronze tables), used by the
 # tests to check the jobs above independently of Spark.
 # ---------------------------------------------------------------------------
 

@@ -97,7 +97,7 @@ def duplicate_delivery_audit(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) for the tests.
+# Check SQL (DuckDB) for the tests: independent formulations of the jobs above.
 # ---------------------------------------------------------------------------
 
 _EVENT_DAYS = """

@@ -109,7 +109,7 @@ def silver_build(spark: SparkSession, source_dir: str, lake_root: str | None = N
     return counts
 
 
-# Reference SQL (DuckDB) for the tests.
+# Check SQL (DuckDB) for the tests: independent formulations of the jobs above.
 STG_USERS_SQL = """
 SELECT md5(CAST(user_id AS VARCHAR)) AS user_sk, user_id, lower(email) AS email, full_name, signup_date, gender,
   marketing_source, country, age, interests, is_premium, created_at, updated_at FROM users"""

@@ -10,7 +10,7 @@ loops, so plans stay short however many runs a job chains.
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 LAYERS = ("bronze", "silver", "gold")
 
@@ -21,6 +21,7 @@ class Lake:
         self.root = root.rstrip("/")
         self._versions: dict[tuple[str, str], int] = {}
         self._schemas: dict[tuple[str, str], object] = {}
+        self._stats: dict[tuple[str, str, int], dict] = {}
 
     def path(self, layer: str, name: str) -> str:
         if layer not in LAYERS:
@@ -49,24 +50,53 @@ class Lake:
     def _version_path(self, layer: str, name: str, version: int) -> str:
         return f"{self.path(layer, name)}/v{version:08d}"
 
+    def current_version(self, layer: str, name: str) -> int | None:
+        return self._versions.get((layer, name))
+
     def has_version(self, layer: str, name: str) -> bool:
         return (layer, name) in self._versions
 
-    def commit(self, df: DataFrame, layer: str, name: str, version: int | None = None) -> DataFrame:
+    def commit(self, df: DataFrame, layer: str, name: str, version: int | None = None,
+               stats: dict[str, Column] | None = None) -> DataFrame:
         """Write the next state of a table to a new version folder and return a scan of it.
 
         ``version`` may be given explicitly (for example a stream's batch id), which
         makes a retried commit of the same version rewrite the same folder.
+        ``stats`` are aggregates observed while the version is written (no extra
+        scan) and kept beside it, such as the row count and high-water mark the
+        next incremental run needs.
         """
         key = (layer, name)
         if version is None:
             version = self._versions.get(key, -1) + 1
         path = self._version_path(layer, name, version)
+        seen = None
+        if stats:
+            seen = Observation(f"{layer}_{name}_{version}")
+            # The aggregates' own types (analysis only, no job), so a zoneless mark stays zoneless.
+            stats_schema = df.agg(*[c.alias(k) for k, c in stats.items()]).schema
+            df = df.observe(seen, *[c.alias(k) for k, c in stats.items()])
         df.write.mode("overwrite").parquet(path)
         self._versions[key] = version
         self._schemas[key] = df.schema
+        if seen is not None:
+            values = seen.get
+            row = self.spark.createDataFrame([tuple(values[k] for k in stats)], stats_schema).coalesce(1)
+            row.write.mode("overwrite").parquet(f"{self.path(layer, name)}/_stats/v{version:08d}")
+            self._stats[(layer, name, version)] = dict(values)
         return self.spark.read.parquet(path)
 
+    def version_stats(self, layer: str, name: str, version: int) -> dict | None:
+        """The aggregates observed when ``version`` was committed, or None if none were kept."""
+        known = self._stats.get((layer, name, version))
+        if known is not None:
+            return known
+        try:
+            row = self.spark.read.parquet(f"{self.path(layer, name)}/_stats/v{version:08d}").first()
+        except AnalysisException:
+            return None
+        return None if row is None else row.asDict()
+
     def current(self, layer: str, name: str, schema=None) -> DataFrame | None:
         """The current version of a versioned table, or an empty frame of ``schema``, or None."""
         key = (layer, name)

@@ -33,8 +33,8 @@ def _previous(lake: Lake, layer: str, name: str, epoch: int) -> DataFrame | None
     return lake.read_version(layer, name, epoch - 1) if epoch > 0 else None
 
 
-def _commit(lake: Lake, df: DataFrame, layer: str, name: str, epoch: int) -> DataFrame:
-    out = lake.commit(df, layer, name, version=epoch)
+def _commit(lake: Lake, df: DataFrame, layer: str, name: str, epoch: int, stats=None) -> DataFrame:
+    out = lake.commit(df, layer, name, version=epoch, stats=stats)
     lake.mark_current(layer, name, epoch)
     return out
 
@@ -53,9 +53,14 @@ def keyed_upsert_stream(spark: SparkSession, stream: DataFrame, lake: Lake, name
         staged = to_base(batch)
         base = _previous(lake, "silver", name, epoch)
         if base is None:
-            base = spark.createDataFrame([], staged.drop(load_col).schema)
-        nxt = inc.apply_load_batches(base, staged, key, time_col, load_col=load_col, order_by=order_by)
-        _commit(lake, nxt, "silver", name, epoch)
+            base, state = spark.createDataFrame([], staged.drop(load_col).schema), (True, None)
+        else:
+            kept = lake.version_stats("silver", name, epoch - 1)
+            state = None if kept is None else (kept["rows"] == 0, kept["mark"])
+        nxt = inc.apply_load_batches(base, staged, key, time_col, load_col=load_col, order_by=order_by,
+                                     target_state=state)
+        stats = {"rows": F.count(F.lit(1)), "mark": F.max(time_col)}
+        _commit(lake, nxt, "silver", name, epoch, stats=stats)
 
     return (
         stream.writeStream.foreachBatch(apply)

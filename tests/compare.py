@@ -1,4 +1,4 @@
-"""Bag comparison of a Spark result with a DuckDB reference query."""
+"""Bag comparison of a Spark result with a DuckDB check query."""
 
 from __future__ import annotations
 
@@ -54,12 +54,12 @@ def _close(a, b):
 
 
 def assert_same_bag(spark_rows, duck_rows, ordered: bool = False):
-    assert len(spark_rows) == len(duck_rows), f"row counts differ: spark {len(spark_rows)} vs reference {len(duck_rows)}"
+    assert len(spark_rows) == len(duck_rows), f"row counts differ: spark {len(spark_rows)} vs duckdb {len(duck_rows)}"
     a = spark_rows if ordered else sorted(spark_rows, key=_sort_key)
     b = duck_rows if ordered else sorted(duck_rows, key=_sort_key)
     for i, (x, y) in enumerate(zip(a, b)):
         assert len(x) == len(y), f"column counts differ at row {i}: {x} vs {y}"
-        assert all(_close(p, q) for p, q in zip(x, y)), f"row {i} differs:\n spark     {x}\n reference {y}"
+        assert all(_close(p, q) for p, q in zip(x, y)), f"row {i} differs:\n spark     {x}\n duckdb    {y}"
 
 
 def check_against_sql(df, con, sql, ordered: bool = False, columns=None):

@@ -1,4 +1,4 @@
-"""A one-batch-at-a-time replay of load batches in pandas, as the reference for incremental jobs."""
+"""A one-batch-at-a-time replay of load batches in pandas, as the expected result of incremental jobs."""
 
 from __future__ import annotations
 

@@ -30,7 +30,7 @@ CASES = [
 
 @pytest.mark.parametrize("name,job,sql,ordered", CASES, ids=[c[0] for c in CASES])
 @pytest.mark.parametrize("which", ["small", "odd"])
-def test_job_matches_reference_sql(spark, request, which, name, job, sql, ordered):
+def test_job_matches_check_sql(spark, request, which, name, job, sql, ordered):
     folder = request.getfixturevalue(which)
     con = request.getfixturevalue(f"duck_{which}")
     check_against_sql(job(spark, folder), con, sql, ordered=ordered)
