@@ -96,12 +96,20 @@ def enrich_funnel(funnel: DataFrame, courses: DataFrame, users: DataFrame) -> Da
 MART_KEYS = ("course_key", "category", "marketing_source")
 
 
-def funnel_mart(enriched: DataFrame) -> DataFrame:
+def funnel_mart(enriched: DataFrame, denominator: str = "rows") -> DataFrame:
     """Per course, category and marketing source: stage counts and their percentage shares.
 
-    The rates are shares of the segment's user-course-stage rows, so the four
-    add up to 100 (up to rounding).  Rows are ordered by the keys, nulls last.
+    With ``denominator="rows"`` the rates are shares of the segment's
+    user-course-stage rows, so the four add up to 100 (up to rounding).  With
+    ``denominator="users"`` rows are first folded to one per distinct
+    user-course pair, so each rate is the share of the segment's pairs that
+    reached the stage, a conversion rate.  Rows are ordered by the
+    keys, nulls last.
     """
+    if denominator == "users":
+        enriched = fold_to_pairs(enriched)
+    elif denominator != "rows":
+        raise ValueError(f"unknown denominator {denominator!r}")
     counts = enriched.groupBy(*MART_KEYS).agg(
         F.count(F.lit(1)).alias("total_users_in_segment"),
         F.count_if(F.col("total_enrolls") > 0).alias("enrolled_users"),
@@ -124,6 +132,16 @@ def funnel_mart(enriched: DataFrame) -> DataFrame:
     ).orderBy(*[F.asc_nulls_last(k) for k in MART_KEYS])
 
 
+def fold_to_pairs(enriched: DataFrame) -> DataFrame:
+    """One row per distinct user-course pair of each segment with each stage's total.
+
+    Each funnel row fills only its own stage's total, so the maximum per pair
+    gathers all four; repeated (identical) user rows fold into one pair.
+    """
+    totals = ("total_views", "total_enrolls", "total_completes", "total_feedbacks")
+    return enriched.groupBy("user_key", *MART_KEYS).agg(*[F.max(c).alias(c) for c in totals])
+
+
 # ---------------------------------------------------------------------------
 # Ordered funnel
 # ---------------------------------------------------------------------------
@@ -254,6 +272,53 @@ def _one_per_key(df: DataFrame, key: str, *cols: str) -> DataFrame:
     return df.groupBy(key).agg(*[F.first(c, ignorenulls=False).alias(c) for c in cols])
 
 
+# Attributes a sliced funnel can group by, and the dimension holding each.
+SLICE_SOURCES = {
+    "category": ("courses", "course_id"),
+    "level": ("courses", "course_id"),
+    "language": ("courses", "course_id"),
+    "is_premium": ("users", "user_id"),
+    "marketing_source": ("users", "user_id"),
+    "country": ("users", "user_id"),
+    "campaign_name": ("campaigns", "campaign_id"),
+}
+
+
+def sliced_funnel(events: DataFrame, by=(), users: DataFrame | None = None, courses: DataFrame | None = None,
+                  campaigns: DataFrame | None = None, start=None, end=None, where: Column | None = None) -> DataFrame:
+    """The ordered funnel sliced for the dashboard: pairs and stage counts per ``by`` group.
+
+    Date limits (``start`` inclusive, ``end`` exclusive, on event time) apply to
+    the events before the funnel is formed; ``by`` may name pair columns
+    (``user_id``, ``course_id``, ``campaign_id``) or dimension attributes from
+    :data:`SLICE_SOURCES`, which are attached after it, one row per key of each
+    dimension (repeated dimension rows are copies).  ``where`` filters the
+    attached pairs.  Summed over the groups, each count equals the unsliced
+    funnel.
+    """
+    if start is not None:
+        events = events.filter(F.col("event_timestamp") >= F.lit(start))
+    if end is not None:
+        events = events.filter(F.col("event_timestamp") < F.lit(end))
+    with_campaign = "campaign_id" in events.columns
+    flags = ordered_funnel(events, with_campaign=with_campaign)
+    dims = {"users": users, "courses": courses, "campaigns": campaigns}
+    wanted: dict[str, list[str]] = {}
+    for col in by:
+        if col in SLICE_SOURCES:
+            wanted.setdefault(SLICE_SOURCES[col][0], []).append(col)
+    for dim, cols in wanted.items():
+        table = dims[dim]
+        if table is None:
+            raise ValueError(f"slicing by {cols} needs the {dim} table")
+        key = SLICE_SOURCES[cols[0]][1]
+        flags = flags.join(_one_per_key(table, key, *cols), key, "left")
+    if where is not None:
+        flags = flags.filter(where)
+    out = stage_counts(flags, by=tuple(by))
+    return out.select(*by, "pairs", *[s for s, _ in STAGES])
+
+
 def funnel_by_segment(flags: DataFrame, courses: DataFrame, users: DataFrame) -> DataFrame:
     """The ordered funnel per (course category, user premium flag); nulls are segments."""
     c = _one_per_key(courses, "course_id", "category")

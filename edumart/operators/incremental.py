@@ -87,16 +87,29 @@ def _conform(target: DataFrame, batch: DataFrame, columns: str) -> tuple[DataFra
     raise ValueError(f"unknown column mode {columns!r}")
 
 
+class DuplicateKeyError(ValueError):
+    pass
+
+
 def upsert(target: DataFrame, batch: DataFrame, keys: str | Sequence[str], columns: str = "ignore",
-           null_safe: bool = False) -> DataFrame:
+           null_safe: bool = False, strict: bool = False) -> DataFrame:
     """Replace target rows whose key is in the batch, insert the rest, never delete.
 
     ``columns``: ``ignore`` keeps the target's columns; ``append`` adds the
     batch's new columns and keeps removed ones (null where absent); ``sync``
     makes the result follow the batch's columns and types.  Keys never match
-    on null unless ``null_safe``.  The batch should hold one row per key.
+    on null unless ``null_safe``.  The batch should hold one row per key
+    (reduce it with :func:`one_per_key`); with ``strict`` a batch repeating a
+    non-null key raises :class:`DuplicateKeyError` (one aggregate job).
     """
     keys = _cols(keys)
+    if strict:
+        has_key = F.lit(True)
+        for k in keys:
+            has_key = has_key & F.col(k).isNotNull()
+        repeated = batch.filter(has_key).groupBy(*keys).count().filter(F.col("count") > 1)
+        if not repeated.isEmpty():
+            raise DuplicateKeyError(f"the batch repeats keys on {keys}")
     t, b = _conform(target, batch, columns)
     batch_keys = b.select(*keys).distinct()
     if null_safe:

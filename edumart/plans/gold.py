@@ -368,3 +368,51 @@ SELECT ev.event_type, ev.event_id, CAST(ev.event_timestamp AS DATE) AS event_dat
   ev.user_id, u.marketing_source, u.is_premium, ev.course_id, c.category, ev.campaign_id, k.campaign_name
 FROM ev LEFT JOIN users u ON ev.user_id = u.user_id LEFT JOIN courses c ON ev.course_id = c.course_id
 LEFT JOIN campaigns k ON ev.campaign_id = k.campaign_id"""
+
+
+def funnel_mart_by_users(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The marketing funnel mart with user-course pairs as the denominator: rates read as conversions."""
+    mart = funnel.funnel_mart(enriched_funnel(Bronze(spark, source_dir)), denominator="users")
+    return mart.orderBy(*[F.asc_nulls_last(k) for k in funnel.MART_KEYS])
+
+
+def ordered_funnel_by_campaign_key(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ordered funnel keyed by user, course and campaign.
+
+    Only enrollments carry a campaign, so views, completions and reviews land
+    in the pair's null-campaign group; this shows how a campaign-keyed funnel
+    loses every later stage, against :func:`ordered_funnel`.
+    """
+    b = Bronze(spark, source_dir)
+    events = ev.events_from_feeds(b.enrollments, b.course_views, b.completions, b.feedbacks, payload=True)
+    return funnel.ordered_funnel(events, keys=("user_id", "course_id", "campaign_id"), with_campaign=False)
+
+
+FUNNEL_MART_BY_USERS_SQL = f"""
+WITH e AS ({ENRICHED_FUNNEL_SQL}),
+p AS (SELECT user_key, course_key, category, marketing_source, max(total_enrolls) AS te, max(total_views) AS tv,
+        max(total_completes) AS tc, max(total_feedbacks) AS tf FROM e GROUP BY ALL),
+g AS (SELECT course_key, category, marketing_source, count(*) AS total,
+        count(*) FILTER (WHERE te > 0) AS ne, count(*) FILTER (WHERE tv > 0) AS nv,
+        count(*) FILTER (WHERE tc > 0) AS nc, count(*) FILTER (WHERE tf > 0) AS nf FROM p GROUP BY ALL)
+SELECT course_key, category, marketing_source, total AS total_users_in_segment,
+  ne AS enrolled_users, nv AS viewed_users, nc AS completed_users, nf AS feedback_users,
+  {_PCT.format(n="ne")} AS enrollment_rate, {_PCT.format(n="nv")} AS view_rate,
+  {_PCT.format(n="nc")} AS completion_rate, {_PCT.format(n="nf")} AS feedback_rate
+FROM g ORDER BY course_key NULLS LAST, category NULLS LAST, marketing_source NULLS LAST"""
+
+ORDERED_FUNNEL_BY_CAMPAIGN_KEY_SQL = f"""
+WITH {EVENTS_CTE},
+k AS (SELECT user_id, course_id, campaign_id,
+        bool_or(event_type = 'enrollment') AS any_e,
+        min(event_timestamp) FILTER (WHERE event_type = 'enrollment') AS fe,
+        min(event_timestamp) FILTER (WHERE event_type = 'view') AS fv,
+        min(event_timestamp) FILTER (WHERE event_type = 'completion') AS fc,
+        max(event_timestamp) FILTER (WHERE event_type = 'view') AS lv,
+        max(event_timestamp) FILTER (WHERE event_type = 'completion') AS lc,
+        max(event_timestamp) FILTER (WHERE event_type = 'feedback') AS lf
+      FROM ev GROUP BY ALL)
+SELECT user_id, course_id, campaign_id, CAST(any_e AS INT) AS did_enroll,
+  CAST(coalesce(lv >= fe, false) AS INT) AS did_view, CAST(coalesce(lc >= fv, false) AS INT) AS did_complete,
+  CAST(coalesce(lf >= fc, false) AS INT) AS did_feedback
+FROM k"""

@@ -34,3 +34,38 @@ def test_job_matches_check_sql(spark, request, which, name, job, sql, ordered):
     folder = request.getfixturevalue(which)
     con = request.getfixturevalue(f"duck_{which}")
     check_against_sql(job(spark, folder), con, sql, ordered=ordered)
+
+
+ADDED = [
+    ("funnel_mart_by_users", gold.funnel_mart_by_users, gold.FUNNEL_MART_BY_USERS_SQL, True),
+    ("ordered_funnel_by_campaign_key", gold.ordered_funnel_by_campaign_key, gold.ORDERED_FUNNEL_BY_CAMPAIGN_KEY_SQL,
+     False),
+]
+
+
+@pytest.mark.parametrize("name,job,sql,ordered", ADDED, ids=[c[0] for c in ADDED])
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_added_job_matches_check_sql(spark, request, which, name, job, sql, ordered):
+    folder = request.getfixturevalue(which)
+    con = request.getfixturevalue(f"duck_{which}")
+    check_against_sql(job(spark, folder), con, sql, ordered=ordered)
+
+
+@pytest.mark.parametrize("which", ["odd"])
+def test_sliced_funnel_sums_to_unsliced(spark, request, which):
+    from pyspark.sql import functions as F
+
+    from edumart.operators import funnel
+    from edumart.sources.bronze import Bronze
+
+    b = Bronze(spark, request.getfixturevalue(which))
+    events = gold.funnel_events(b)
+    whole = funnel.stage_counts(funnel.ordered_funnel(events, with_campaign=False)).first()
+    sliced = funnel.sliced_funnel(events, by=("category", "marketing_source"), users=b.users, courses=b.courses)
+    sums = sliced.agg(*[F.sum(c).alias(c) for c in ("pairs", "enrolled", "viewed", "completed", "feedback")]).first()
+    assert tuple(sums) == tuple(whole)
+    march = funnel.sliced_funnel(events, start="2024-03-01", end="2024-04-01").first()
+    assert march.pairs > 0
+    segment = funnel.sliced_funnel(events, by=("category", "is_premium"), users=b.users, courses=b.courses)
+    expected = gold.funnel_by_segment(spark, request.getfixturevalue(which))
+    assert sorted(map(tuple, segment.collect()), key=str) == sorted(map(tuple, expected.collect()), key=str)

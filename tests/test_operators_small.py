@@ -231,3 +231,12 @@ def test_percent_exact_halves(spark, n, d):
     from decimal import ROUND_HALF_UP, Decimal
 
     assert got == float((Decimal(100 * n) / Decimal(d)).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP))
+
+
+def test_strict_upsert_rejects_repeated_keys(spark):
+    target = spark.createDataFrame([(1, "a")], "id long, v string")
+    batch = spark.createDataFrame([(2, "b"), (2, "c"), (None, "d"), (None, "e")], "id long, v string")
+    with pytest.raises(incremental.DuplicateKeyError):
+        incremental.upsert(target, batch, "id", strict=True)
+    fine = spark.createDataFrame([(2, "b"), (None, "d"), (None, "e")], "id long, v string")
+    assert incremental.upsert(target, fine, "id", strict=True).count() == 4
