@@ -49,3 +49,31 @@ def shared_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, label: str) -> str:
     """A fresh, never reused folder for one run of a job, below the shared folder."""
     return f"{shared_dir(spark)}/edumart/{label}-{uuid.uuid4().hex[:12]}"
+
+
+ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def cluster_conf(input_bytes: int, partition_bytes: int = 256 << 20) -> dict[str, str]:
+    """Settings for a cluster run over about ``input_bytes`` of bronze data.
+
+    Shuffles start with one partition per ``partition_bytes`` of input, which
+    adaptive execution coalesces after each stage; scan splits are the same
+    size, so a task's input fits in executor memory.  A shuffle partition four
+    times the target (and four times the median) counts as skewed and is split.
+    Dimension sides are broadcast only when their measured size, after the
+    stage that produces them, is under 64 MB.  Streaming state lives in
+    RocksDB, on local disk, instead of the executor heap.
+    """
+    partitions = max(200, min(200_000, input_bytes // partition_bytes))
+    return {
+        **RECOMMENDED_CONF,
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(4 * partition_bytes),
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": str(64 << 20),
+        "spark.sql.streaming.stateStore.providerClass": ROCKSDB_STATE,
+    }

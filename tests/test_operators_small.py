@@ -240,3 +240,12 @@ def test_strict_upsert_rejects_repeated_keys(spark):
         incremental.upsert(target, batch, "id", strict=True)
     fine = spark.createDataFrame([(2, "b"), (None, "d"), (None, "e")], "id long, v string")
     assert incremental.upsert(target, fine, "id", strict=True).count() == 4
+
+
+def test_cluster_conf_scales_partitions():
+    from edumart.session import cluster_conf
+
+    small, big = cluster_conf(10 << 30), cluster_conf(100 << 40)
+    assert int(small["spark.sql.shuffle.partitions"]) == 200
+    assert int(big["spark.sql.shuffle.partitions"]) == 200_000 or int(big["spark.sql.shuffle.partitions"]) > 100_000
+    assert big["spark.sql.adaptive.skewJoin.enabled"] == "true"
