@@ -247,5 +247,5 @@ def test_cluster_conf_scales_partitions():
 
     small, big = cluster_conf(10 << 30), cluster_conf(100 << 40)
     assert int(small["spark.sql.shuffle.partitions"]) == 200
-    assert int(big["spark.sql.shuffle.partitions"]) == 200_000 or int(big["spark.sql.shuffle.partitions"]) > 100_000
+    assert int(big["spark.sql.shuffle.partitions"]) == 200_000
     assert big["spark.sql.adaptive.skewJoin.enabled"] == "true"
