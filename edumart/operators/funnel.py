@@ -27,7 +27,6 @@ from edumart.functions.calendar import month_start
 from edumart.functions.numeric import percent, ratio
 
 PAIR = ("user_id", "course_id")
-FLAG_COLUMNS = ("did_enroll", "did_view", "did_complete", "did_feedback")
 # Funnel stage labels, in funnel order, and the flag each one counts.
 STAGES = (("enrolled", "did_enroll"), ("viewed", "did_view"), ("completed", "did_complete"), ("feedback", "did_feedback"))
 

@@ -57,7 +57,6 @@ def snapshot(history: DataFrame, source: DataFrame, key: str, as_of: dt.datetime
     as_of_lit = F.lit(as_of if isinstance(as_of, dt.datetime) else dt.datetime.fromisoformat(str(as_of))).cast(
         "timestamp_ntz")
     cols = source.columns
-    attrs = [c for c in cols if c != key]
 
     closed = history.filter(F.col("dbt_valid_to").isNotNull())
     open_ = history.filter(F.col("dbt_valid_to").isNull())

@@ -182,21 +182,6 @@ def apply_load_batches(target: DataFrame, loads: DataFrame, key: str, time_col:
     return upsert(target, latest.select(*cols), key)
 
 
-def batch_watermarks(rows: DataFrame, time_col: str, load_col: str = "_loaded_at") -> DataFrame:
-    """Per load batch: row count, null-time rows, and the mark before it (latest time of earlier batches)."""
-    per_batch = rows.groupBy(load_col).agg(
-        F.count(F.lit(1)).alias("batch_rows"),
-        F.count_if(F.col(time_col).isNull()).alias("null_time_rows"),
-        F.max(time_col).alias("_batch_max"),
-    )
-    w = Window.orderBy(load_col).rowsBetween(Window.unboundedPreceding, -1)
-    return per_batch.withColumn("prior_max", F.max("_batch_max").over(w)).drop("_batch_max")
-
-
-def key_match(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> list[Column]:
-    return [left[k].eqNullSafe(right[k]) for k in keys]
-
-
 FUNNEL_KEYS = ("user_id", "course_id", "event_type")
 
 

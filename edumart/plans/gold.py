@@ -12,6 +12,10 @@ from edumart.sources.bronze import Bronze
 from edumart.sources.lake import Lake
 
 
+# The event fact is laid out by event date, each busy date spread over tasks by event key.
+FACT_LAYOUT = {"partition_by": "event_date", "spread_by": "event_sk"}
+
+
 def _lake(spark: SparkSession, lake_root: str | None, label: str) -> Lake:
     return Lake(spark, lake_root or new_run_dir(spark, label))
 
@@ -56,7 +60,7 @@ def build_dim_date(spark: SparkSession, source_dir: str, lake_root: str | None =
 
 def build_fct_events(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
     lake = _lake(spark, lake_root, "gold")
-    return lake.write(ev.fct_events(event_log(Bronze(spark, source_dir))), "gold", "fct_events")
+    return lake.write(ev.fct_events(event_log(Bronze(spark, source_dir))), "gold", "fct_events", **FACT_LAYOUT)
 
 
 def event_flags(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -118,9 +122,12 @@ def funnel_mart_build(spark: SparkSession, source_dir: str, lake_root: str | Non
     dim_u = lake.write(star.dim_users(users), "gold", "dim_users")
     dim_c = lake.write(star.dim_courses(courses), "gold", "dim_courses")
     lake.write(star.dim_campaigns(staging.stg_campaigns(b.campaigns)), "gold", "dim_campaigns")
-    fct = lake.write(ev.fct_events(event_log(b)), "gold", "fct_events")
-    lake.write(star.dim_date(fct), "gold", "dim_date")
-    f = lake.write(funnel.user_course_funnel(fct), "gold", "fct_user_course_funnel")
+    lake.write(ev.fct_events(event_log(b)), "gold", "fct_events", **FACT_LAYOUT)
+    # Downstream tables need four narrow columns: scanning them from the feeds
+    # is cheaper than listing the fact's date folders again.
+    events = funnel_events(b)
+    lake.write(star.dim_date(events), "gold", "dim_date")
+    f = lake.write(funnel.user_course_funnel(events), "gold", "fct_user_course_funnel")
     enriched = lake.write(funnel.enrich_funnel(f, dim_c, dim_u), "gold", "agg_user_course_funnel")
     mart = lake.write(funnel.funnel_mart(enriched), "gold", "agg_funnel_mart")
     return mart.orderBy(*[F.asc_nulls_last(k) for k in funnel.MART_KEYS])

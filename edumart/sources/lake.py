@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 LAYERS = ("bronze", "silver", "gold")
 
@@ -29,10 +30,25 @@ class Lake:
         return f"{self.root}/{layer}/{name}"
 
     # Rebuilt tables -------------------------------------------------------
-    def write(self, df: DataFrame, layer: str, name: str, mode: str = "overwrite") -> DataFrame:
-        """Write ``df`` as the table and return a scan of what was written."""
+    def write(self, df: DataFrame, layer: str, name: str, mode: str = "overwrite",
+              partition_by: str | None = None, spread_by: str | None = None) -> DataFrame:
+        """Write ``df`` as the table and return a scan of what was written.
+
+        With ``partition_by`` the table is laid out in one folder per value (for
+        example per event date), so readers filtering on it skip whole folders.
+        Rows are range-partitioned on ``(partition_by, spread_by)`` first: each
+        task writes a contiguous run of values, and a value holding a large
+        share of the rows is still split across tasks by ``spread_by``.
+        """
         path = self.path(layer, name)
-        df.write.mode(mode).parquet(path)
+        writer_df = df
+        if partition_by is not None:
+            keys = [partition_by] + ([spread_by] if spread_by else [])
+            writer_df = df.repartitionByRange(*keys)
+            writer_df.write.mode(mode).partitionBy(partition_by).parquet(path)
+            scanned = self.spark.read.parquet(path)
+            return scanned.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in df.schema.fields])
+        writer_df.write.mode(mode).parquet(path)
         return self.spark.read.parquet(path)
 
     def read(self, layer: str, name: str) -> DataFrame:
