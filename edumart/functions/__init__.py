@@ -4,7 +4,7 @@ All are compositions of built-in Spark functions, so they stay inside
 whole-stage code generation and need no Python at run time.
 """
 
-from edumart.functions.calendar import calendar_days, date_parts, month_start
+from edumart.functions.calendar import calendar_days, date_parts, month_start, ts_literal
 from edumart.functions.keys import NULL_TOKEN, key_text, scd_id, surrogate_key
 from edumart.functions.numeric import percent, ratio
 
@@ -18,4 +18,5 @@ __all__ = [
     "ratio",
     "scd_id",
     "surrogate_key",
+    "ts_literal",
 ]

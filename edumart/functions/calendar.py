@@ -34,3 +34,22 @@ def calendar_days(spark: SparkSession, first: dt.date | str, last: dt.date | str
     last_d = dt.date.fromisoformat(str(last))
     n_days = (last_d - first_d).days + 1
     return spark.range(n_days).select(F.date_add(F.lit(first_d), F.col("id").cast("int")).alias(name))
+
+
+def ts_literal(value) -> Column:
+    """A zoneless timestamp literal, the same whatever the driver's or the session's time zone.
+
+    A Python ``datetime`` handed to ``F.lit`` becomes a zoned timestamp read in
+    the driver's local zone; going through text avoids that shift.
+    """
+    if value is None:
+        return F.lit(None).cast("timestamp_ntz")
+    if isinstance(value, Column):
+        return value.cast("timestamp_ntz")
+    if isinstance(value, dt.datetime):
+        text = value.replace(tzinfo=None).isoformat(sep=" ", timespec="microseconds")
+    elif isinstance(value, dt.date):
+        text = value.isoformat() + " 00:00:00"
+    else:
+        text = str(value)
+    return F.lit(text).cast("timestamp_ntz")

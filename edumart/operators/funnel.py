@@ -23,7 +23,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from edumart.functions.calendar import month_start
+from edumart.functions.calendar import month_start, ts_literal
 from edumart.functions.numeric import percent, ratio
 
 PAIR = ("user_id", "course_id")
@@ -178,7 +178,7 @@ def _enrollment_order() -> Column:
     aggregation buffer fixed-width, so Spark plans a hash aggregate with
     map-side partial aggregation rather than sorting every event.
     """
-    micros = F.timestamp_diff("MICROSECOND", F.lit(_EPOCH).cast("timestamp_ntz"), F.col("event_timestamp"))
+    micros = F.timestamp_diff("MICROSECOND", ts_literal(_EPOCH), F.col("event_timestamp"))
     event_id = F.coalesce(F.col("event_id").cast("decimal(38,0)"), F.lit(_TWO_63 - 1).cast("decimal(38,0)"))
     key = micros.cast("decimal(38,0)") * F.lit(_TWO_64).cast("decimal(38,0)") + (
         event_id + F.lit(_TWO_63).cast("decimal(38,0)"))
@@ -296,9 +296,9 @@ def sliced_funnel(events: DataFrame, by=(), users: DataFrame | None = None, cour
     funnel.
     """
     if start is not None:
-        events = events.filter(F.col("event_timestamp") >= F.lit(start))
+        events = events.filter(F.col("event_timestamp") >= ts_literal(start))
     if end is not None:
-        events = events.filter(F.col("event_timestamp") < F.lit(end))
+        events = events.filter(F.col("event_timestamp") < ts_literal(end))
     with_campaign = "campaign_id" in events.columns
     flags = ordered_funnel(events, with_campaign=with_campaign)
     dims = {"users": users, "courses": courses, "campaigns": campaigns}

@@ -26,6 +26,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType
 
+from edumart.functions.calendar import ts_literal
+
 META = ("dbt_scd_id", "dbt_updated_at", "dbt_valid_from", "dbt_valid_to")
 
 
@@ -54,8 +56,7 @@ def _version_id(key: str) -> F.Column:
 def snapshot(history: DataFrame, source: DataFrame, key: str, as_of: dt.datetime | str,
              updated_at: str = "updated_at", close_deleted: bool = True) -> DataFrame:
     """The history after one snapshot run of ``source`` (one row per key) at ``as_of``."""
-    as_of_lit = F.lit(as_of if isinstance(as_of, dt.datetime) else dt.datetime.fromisoformat(str(as_of))).cast(
-        "timestamp_ntz")
+    as_of_lit = ts_literal(as_of if isinstance(as_of, dt.datetime) else dt.datetime.fromisoformat(str(as_of)))
     cols = source.columns
 
     closed = history.filter(F.col("dbt_valid_to").isNotNull())
@@ -126,7 +127,7 @@ def overlapping_versions(history: DataFrame, key: str) -> DataFrame:
     end at or before the next one starts.
     """
     w = Window.partitionBy(key).orderBy(F.col("dbt_valid_from").asc_nulls_first())
-    prev_end = F.lag(F.coalesce("dbt_valid_to", F.lit(dt.datetime(9999, 12, 31)).cast("timestamp_ntz"))).over(w)
+    prev_end = F.lag(F.coalesce("dbt_valid_to", ts_literal(dt.datetime(9999, 12, 31)))).over(w)
     return history.select(key, "dbt_valid_from", prev_end.alias("_prev_end")).filter(
         F.col("_prev_end") > F.col("dbt_valid_from")
     )

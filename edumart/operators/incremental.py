@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from edumart.functions.calendar import ts_literal
 from edumart.operators.funnel import enrich_funnel, user_course_funnel
 
 
@@ -41,7 +42,7 @@ def newer_than(batch: DataFrame, target: DataFrame, batch_col: str, target_col:
         return batch
     if mark is None:
         return batch.limit(0)
-    return batch.filter(F.col(batch_col) > F.lit(mark))
+    return batch.filter(F.col(batch_col) > ts_literal(mark))
 
 
 def one_per_key(batch: DataFrame, keys: str | Sequence[str], order_by: Sequence[str] = ()) -> DataFrame:
@@ -140,7 +141,7 @@ def keep_after_marks(rows: DataFrame, time_col: str, load_col: str, target_empty
         F.row_number().over(Window.orderBy(load_col)).alias("_batch_no"),
     )
     if target_mark is not None:
-        mark = F.greatest(F.col("_prior_max"), F.lit(target_mark))
+        mark = F.greatest(F.col("_prior_max"), ts_literal(target_mark))
     else:
         mark = F.col("_prior_max")
     later = F.col(time_col) > mark
@@ -203,7 +204,7 @@ def refresh_funnel(target: DataFrame, all_events: DataFrame, mode: str = "new_gr
             return groups
         if mark is None:
             return target
-        fresh = groups.filter(F.col("first_event_time") > F.lit(mark))
+        fresh = groups.filter(F.col("first_event_time") > ts_literal(mark))
         return upsert(target, fresh, list(FUNNEL_KEYS))
     if mode == "exact":
         if new_events is None:
@@ -227,5 +228,5 @@ def refresh_enriched_funnel(target: DataFrame, all_events: DataFrame, courses: D
         return enriched
     if mark is None:
         return target
-    fresh = enriched.filter(F.col("first_event_time") > F.lit(mark)).distinct()
+    fresh = enriched.filter(F.col("first_event_time") > ts_literal(mark)).distinct()
     return upsert(target, fresh, list(FUNNEL_KEYS))

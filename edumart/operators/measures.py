@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from edumart.functions.calendar import calendar_days, month_start
+from edumart.functions.calendar import calendar_days, month_start, ts_literal
 
 FAR_PAST = "0001-01-01 00:00:00"
 
@@ -75,7 +75,7 @@ def user_lifecycle(spark: SparkSession, history: DataFrame, first_day: str, last
         F.min("dbt_valid_from").alias("first_from"),
         F.max_by(
             F.struct(F.col("dbt_valid_to").alias("end")),
-            F.coalesce(F.col("dbt_valid_from"), F.lit(FAR_PAST).cast("timestamp_ntz")),
+            F.coalesce(F.col("dbt_valid_from"), ts_literal(FAR_PAST)),
         ).alias("last"),
     )
     joined = per_key.select(key, F.to_date("first_from").alias("day"), F.lit("join").alias("kind"))

@@ -18,6 +18,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from edumart.functions.calendar import ts_literal
+
 
 def _c(x: Column | str) -> Column:
     return F.col(x) if isinstance(x, str) else x
@@ -179,7 +181,7 @@ def freshness(spark: SparkSession, tables: Mapping[str, DataFrame], fields: Mapp
               as_of: dt.datetime | str) -> DataFrame:
     """Per source: its load-time column, the column's latest value and its age in whole seconds at ``as_of``."""
     when = as_of if isinstance(as_of, dt.datetime) else dt.datetime.fromisoformat(str(as_of))
-    as_of_lit = F.lit(when).cast("timestamp_ntz")
+    as_of_lit = ts_literal(when)
     out = None
     for name, df in tables.items():
         col = fields[name]

@@ -18,6 +18,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from edumart.functions.calendar import ts_literal
+
 SESSION_COLUMNS = ["user_id", "session_start", "last_event", "events"]
 
 
@@ -55,7 +57,7 @@ def _points_to_intervals(events: DataFrame, gap: dt.timedelta, user_col: str, ti
     pts = events.filter(F.col(user_col).isNotNull() & F.col(time_col).isNotNull()).select(
         F.col(user_col).alias("user_id"), F.col(time_col).alias("start"), F.col(time_col).alias("last"),
         F.lit(1).cast("long").alias("n"))
-    epoch = F.lit(dt.datetime(1970, 1, 1)).cast("timestamp_ntz")
+    epoch = ts_literal(dt.datetime(1970, 1, 1))
     bucketed = pts.withColumn("_bucket", F.floor(F.timestamp_diff("SECOND", epoch, F.col("start")) / BUCKET_SECONDS))
     per_bucket = _islands(bucketed, gap, by=("user_id", "_bucket"))
     return _islands(per_bucket, gap)

@@ -249,3 +249,18 @@ def test_cluster_conf_scales_partitions():
     assert int(small["spark.sql.shuffle.partitions"]) == 200
     assert int(big["spark.sql.shuffle.partitions"]) == 200_000
     assert big["spark.sql.adaptive.skewJoin.enabled"] == "true"
+
+
+def test_marks_and_as_of_do_not_shift_with_the_session_zone(spark):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        target = spark.createDataFrame([(1, T2)], "id long, t timestamp_ntz")
+        batch = spark.createDataFrame([(2, T2), (3, T2 + dt.timedelta(microseconds=1))], "id long, t timestamp_ntz")
+        assert [r.id for r in incremental.newer_than(batch, target, "t").collect()] == [3]
+        src = spark.createDataFrame([(1, "a", T1)], HIST)
+        h = history.snapshot(history.empty_history(spark, src), src, "id", T1)
+        h = history.snapshot(h, src.limit(0), "id", T3)
+        assert [r.dbt_valid_to for r in h.collect()] == [T3]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
