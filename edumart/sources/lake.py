@@ -102,6 +102,16 @@ class Lake:
             self._stats[(layer, name, version)] = dict(values)
         return self.spark.read.parquet(path)
 
+    def record_stats(self, layer: str, name: str, version: int, values: dict, schema) -> None:
+        """Replace the aggregates kept beside ``version`` (for example running totals)."""
+        row = self.spark.createDataFrame([tuple(values[k] for k in schema.names)], schema).coalesce(1)
+        row.write.mode("overwrite").parquet(f"{self.path(layer, name)}/_stats/v{version:08d}")
+        self._stats[(layer, name, version)] = dict(values)
+
+    def versions_up_to(self, layer: str, name: str, version: int, column: str) -> DataFrame:
+        """Every version folder's rows, keeping those whose ``column`` (their version number) is at most ``version``."""
+        return self.spark.read.parquet(f"{self.path(layer, name)}/v*").filter(F.col(column) <= F.lit(version))
+
     def version_stats(self, layer: str, name: str, version: int) -> dict | None:
         """The aggregates observed when ``version`` was committed, or None if none were kept."""
         known = self._stats.get((layer, name, version))

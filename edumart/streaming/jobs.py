@@ -1,17 +1,20 @@
 """Structured Streaming jobs over landing folders of load files.
 
 Every job reads a folder as a file stream (each new file is read once; the
-checkpoint records which files were taken), and writes through
-``foreachBatch`` into versioned tables: micro-batch *e* reads version *e - 1*
-and writes version *e*, then moves the table's current-version marker.  A
-micro-batch that is retried after a failure recomputes the same version from
-the same input, and a restarted query resumes at the next batch id, so every
-load is applied exactly once however often the job is stopped.
-
-A micro-batch may hold several load batches; the keyed-upsert jobs apply them
-in load order within the micro-batch (see
-:func:`edumart.operators.incremental.apply_load_batches`), which gives the
-same tables as one micro-batch per load.
+checkpoint records which files were taken) and writes through
+``foreachBatch`` into folders named by the micro-batch id, then moves the
+table's current-version marker.  A micro-batch retried after a failure
+rewrites the same folder from the same input, and a restarted query resumes
+at the next batch id, so every load is applied exactly once however often the
+job is stopped.
+
+Keyed bases are append-only logs (each micro-batch adds only the rows it keeps)
+resolved to the latest row per id when read, so a micro-batch costs the size
+of the batch.  Sessions and daily counts are small derived tables rewritten
+per micro-batch from the previous version.  A micro-batch may hold several
+load batches; the keyed-upsert jobs apply them in load order within the
+micro-batch (see :func:`edumart.operators.incremental.apply_load_batches`),
+which gives the same tables as one micro-batch per load.
 """
 
 from __future__ import annotations
@@ -42,25 +45,35 @@ def _commit(lake: Lake, df: DataFrame, layer: str, name: str, epoch: int, stats=
 def keyed_upsert_stream(spark: SparkSession, stream: DataFrame, lake: Lake, name: str, to_base: Callable,
                         key: str, time_col: str, checkpoint: str, order_by: Sequence[str] = (),
                         load_col: str = "_loaded_at") -> StreamingQuery:
-    """Keep ``silver/name`` current from a stream of load rows; returns the started query.
-
-    ``to_base`` maps raw rows to base rows and must keep ``load_col``.  Runs
-    until the available files are processed (``availableNow``); call it again
-    when more files land.
+    """Keep the keyed base ``silver/name`` current from a stream of load rows; returns the started query.
+
+    The base is an append-only log: micro-batch *e* writes only the rows it
+    keeps (strictly newer than the base's high-water mark, one per id) into
+    version folder *e*, so a micro-batch costs the size of the batch, not of
+    the table.  The running row count and mark are kept beside each version,
+    so the next batch needs no scan.  :func:`current_base` resolves the log to
+    the latest row per id.  ``to_base`` maps raw rows to base rows and must
+    keep ``load_col``.  Runs until the available files are processed
+    (``availableNow``); call it again when more files land.
     """
 
     def apply(batch: DataFrame, epoch: int) -> None:
         staged = to_base(batch)
-        base = _previous(lake, "silver", name, epoch)
-        if base is None:
-            base, state = spark.createDataFrame([], staged.drop(load_col).schema), (True, None)
-        else:
-            kept = lake.version_stats("silver", name, epoch - 1)
-            state = None if kept is None else (kept["rows"] == 0, kept["mark"])
-        nxt = inc.apply_load_batches(base, staged, key, time_col, load_col=load_col, order_by=order_by,
-                                     target_state=state)
+        before = lake.version_stats("silver", name, epoch - 1) if epoch > 0 else None
+        rows_before = before["rows"] if before else 0
+        mark_before = before["mark"] if before else None
+        kept = inc.keep_after_marks(staged, time_col, load_col, rows_before == 0, mark_before)
+        if rows_before > 0 and mark_before is None:
+            kept = kept.limit(0)
+        latest = inc.one_per_key(kept, key, order_by=(load_col, *order_by)).withColumn(BATCH_COL, F.lit(epoch))
         stats = {"rows": F.count(F.lit(1)), "mark": F.max(time_col)}
-        _commit(lake, nxt, "silver", name, epoch, stats=stats)
+        lake.commit(latest, "silver", name, version=epoch, stats=stats)
+        seen = lake.version_stats("silver", name, epoch)
+        marks = [m for m in (mark_before, seen["mark"]) if m is not None]
+        running = {"rows": rows_before + seen["rows"], "mark": max(marks) if marks else None}
+        schema = latest.agg(*[c.alias(k) for k, c in stats.items()]).schema
+        lake.record_stats("silver", name, epoch, running, schema)
+        lake.mark_current("silver", name, epoch)
 
     return (
         stream.writeStream.foreachBatch(apply)
@@ -70,6 +83,25 @@ def keyed_upsert_stream(spark: SparkSession, stream: DataFrame, lake: Lake, name
     )
 
 
+# Column holding the micro-batch that wrote a log row.
+BATCH_COL = "_batch"
+
+
+def current_base(lake: Lake, name: str, key: str, order_by: Sequence[str] = (),
+                 load_col: str = "_loaded_at") -> DataFrame | None:
+    """The keyed base as of the last completed micro-batch: the latest logged row per id, all null-id rows.
+
+    A max-by aggregate with map-side partial aggregation; readers that need it
+    often can write the result as a compacted table.
+    """
+    version = lake.marked_version("silver", name)
+    if version is None:
+        return None
+    log = lake.versions_up_to("silver", name, version, BATCH_COL)
+    latest = inc.one_per_key(log, key, order_by=(BATCH_COL, load_col, *order_by))
+    return latest.drop(BATCH_COL, load_col)
+
+
 def parquet_load_stream(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     """A stream of the Parquet load files landing in ``folder``."""
     return spark.readStream.schema(schema).parquet(folder)
