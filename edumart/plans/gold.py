@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -119,15 +121,20 @@ def funnel_mart_build(spark: SparkSession, source_dir: str, lake_root: str | Non
     lake = _lake(spark, lake_root, "gold")
     b = Bronze(spark, source_dir)
     users, courses = staging.stg_users(b.users), staging.stg_courses(b.courses)
-    dim_u = lake.write(star.dim_users(users), "gold", "dim_users")
-    dim_c = lake.write(star.dim_courses(courses), "gold", "dim_courses")
-    lake.write(star.dim_campaigns(staging.stg_campaigns(b.campaigns)), "gold", "dim_campaigns")
-    lake.write(ev.fct_events(event_log(b)), "gold", "fct_events", **FACT_LAYOUT)
     # Downstream tables need four narrow columns: scanning them from the feeds
     # is cheaper than listing the fact's date folders again.
     events = funnel_events(b)
-    lake.write(star.dim_date(events), "gold", "dim_date")
-    f = lake.write(funnel.user_course_funnel(events), "gold", "fct_user_course_funnel")
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        fact = pool.submit(lake.write, ev.fct_events(event_log(b)), "gold", "fct_events", **FACT_LAYOUT)
+        dims = lake.write_many({
+            "dim_users": star.dim_users(users),
+            "dim_courses": star.dim_courses(courses),
+            "dim_campaigns": star.dim_campaigns(staging.stg_campaigns(b.campaigns)),
+            "dim_date": star.dim_date(events),
+            "fct_user_course_funnel": funnel.user_course_funnel(events),
+        }, "gold")
+        fact.result()
+    dim_u, dim_c, f = dims["dim_users"], dims["dim_courses"], dims["fct_user_course_funnel"]
     enriched = lake.write(funnel.enrich_funnel(f, dim_c, dim_u), "gold", "agg_user_course_funnel")
     mart = lake.write(funnel.funnel_mart(enriched), "gold", "agg_funnel_mart")
     return mart.orderBy(*[F.asc_nulls_last(k) for k in funnel.MART_KEYS])

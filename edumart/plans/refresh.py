@@ -118,7 +118,7 @@ def data_tests_run(spark: SparkSession, source_dir: str, lake_root: str | None =
         "base_feedbacks": staging.base_feedbacks(b.feedbacks),
         "stg_interactions": staging.stg_interactions(b.user_interactions),
     }
-    tables = {name: lake.write(df, "silver", name) for name, df in silver.items()}
+    tables = lake.write_many(silver, "silver")
     tables.update({
         "stg_users": staging.stg_users(b.users),
         "stg_courses": staging.stg_courses(b.courses),
@@ -129,10 +129,12 @@ def data_tests_run(spark: SparkSession, source_dir: str, lake_root: str | None =
     tables["stg_events"] = lake.write(ev.stg_events(tables["base_enrollments"], tables["base_views"],
                                                     tables["base_completions"], tables["base_feedbacks"]),
                                       "silver", "stg_events")
-    tables["dim_users"] = lake.write(star.dim_users(tables["stg_users"]), "gold", "dim_users")
-    tables["dim_courses"] = lake.write(star.dim_courses(tables["stg_courses"]), "gold", "dim_courses")
-    tables["dim_campaigns"] = lake.write(star.dim_campaigns(tables["stg_campaigns"]), "gold", "dim_campaigns")
-    tables["dim_date"] = lake.write(star.dim_date(tables["stg_events"]), "gold", "dim_date")
+    tables.update(lake.write_many({
+        "dim_users": star.dim_users(tables["stg_users"]),
+        "dim_courses": star.dim_courses(tables["stg_courses"]),
+        "dim_campaigns": star.dim_campaigns(tables["stg_campaigns"]),
+        "dim_date": star.dim_date(tables["stg_events"]),
+    }, "gold"))
     for name, src, key in [("users_snapshot", users_source(b.users), "user_id"),
                            ("courses_snapshot", courses_source(b.courses), "course_id"),
                            ("instructors_snapshot", instructors_source(b.instructors), "instructor_id")]:
@@ -172,8 +174,7 @@ def marketing_dashboard_refresh(spark: SparkSession, source_dir: str, lake_root:
         "cohort_retention": measures.cohort_retention(b.users, dated),
     }
     report = []
-    for name, df in outputs.items():
-        written = lake.write(df, "gold", name)
+    for name, written in lake.write_many(outputs, "gold").items():
         report.append(written.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"),
                                                                                  "row_count"))
     out = report[0]

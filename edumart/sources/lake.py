@@ -9,6 +9,8 @@ loops, so plans stay short however many runs a job chains.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -51,6 +53,16 @@ class Lake:
         writer_df.write.mode(mode).parquet(path)
         return self.spark.read.parquet(path)
 
+    def write_many(self, tables: dict[str, DataFrame], layer: str, workers: int = 4) -> dict[str, DataFrame]:
+        """Write independent tables of one layer side by side; returns a scan of each.
+
+        Each write is its own Spark job, submitted from its own thread, so the
+        scheduler can run their stages together instead of one table at a time.
+        """
+        with ThreadPoolExecutor(max_workers=max(1, min(workers, len(tables)))) as pool:
+            futures = {name: pool.submit(self.write, df, layer, name) for name, df in tables.items()}
+            return {name: f.result() for name, f in futures.items()}
+
     def read(self, layer: str, name: str) -> DataFrame:
         key = (layer, name)
         if key in self._versions:
