@@ -23,7 +23,7 @@ from edumart.functions.calendar import ts_literal
 SESSION_COLUMNS = ["user_id", "session_start", "last_event", "events"]
 
 
-def _islands(items: DataFrame, gap: dt.timedelta, by=("user_id",)) -> DataFrame:
+def islands(items: DataFrame, gap: dt.timedelta, by=("user_id",)) -> DataFrame:
     """Merge (user_id, start, last, n) intervals into sessions within each ``by`` group."""
     g = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(gap.total_seconds()))
     w = Window.partitionBy(*by).orderBy("start", "last")
@@ -37,7 +37,7 @@ def _islands(items: DataFrame, gap: dt.timedelta, by=("user_id",)) -> DataFrame:
     ).select("user_id", "start", "last", "n")
 
 
-def _as_sessions(items: DataFrame) -> DataFrame:
+def as_sessions(items: DataFrame) -> DataFrame:
     return items.select("user_id", F.col("start").alias("session_start"), F.col("last").alias("last_event"),
                         F.col("n").alias("events"))
 
@@ -47,7 +47,8 @@ def _as_sessions(items: DataFrame) -> DataFrame:
 BUCKET_SECONDS = 86400
 
 
-def _points_to_intervals(events: DataFrame, gap: dt.timedelta, user_col: str, time_col: str) -> DataFrame:
+def points_to_intervals(events: DataFrame, gap: dt.timedelta, user_col: str = "user_id",
+                        time_col: str = "timestamp") -> DataFrame:
     """Sessions of raw events as intervals, built in two levels.
 
     Level one forms sessions inside each (user, day) bucket; level two merges
@@ -59,14 +60,14 @@ def _points_to_intervals(events: DataFrame, gap: dt.timedelta, user_col: str, ti
         F.lit(1).cast("long").alias("n"))
     epoch = ts_literal(dt.datetime(1970, 1, 1))
     bucketed = pts.withColumn("_bucket", F.floor(F.timestamp_diff("SECOND", epoch, F.col("start")) / BUCKET_SECONDS))
-    per_bucket = _islands(bucketed, gap, by=("user_id", "_bucket"))
-    return _islands(per_bucket, gap)
+    per_bucket = islands(bucketed, gap, by=("user_id", "_bucket"))
+    return islands(per_bucket, gap)
 
 
 def sessionize(events: DataFrame, gap: dt.timedelta = dt.timedelta(minutes=30), user_col: str = "user_id",
                time_col: str = "timestamp") -> DataFrame:
     """Sessions of a batch of events (rows with a null user or time are ignored; repeats count)."""
-    return _as_sessions(_points_to_intervals(events, gap, user_col, time_col))
+    return as_sessions(points_to_intervals(events, gap, user_col, time_col))
 
 
 def merge_sessions(stored: DataFrame, events: DataFrame, gap: dt.timedelta = dt.timedelta(minutes=30),
@@ -74,7 +75,7 @@ def merge_sessions(stored: DataFrame, events: DataFrame, gap: dt.timedelta = dt.
     """The sessions table after adding ``events`` to ``stored`` sessions."""
     g = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(gap.total_seconds()))
     # Pre-merge the new events so a busy user's batch shrinks to its sessions.
-    fresh = _points_to_intervals(events, gap, user_col, time_col)
+    fresh = points_to_intervals(events, gap, user_col, time_col)
     span = fresh.groupBy("user_id").agg(F.min("start").alias("_lo"), F.max("last").alias("_hi"))
     s = stored.join(span, "user_id", "left")
     touching = F.col("_lo").isNotNull() & (F.col("last_event") >= F.col("_lo") - g) & (
@@ -82,7 +83,7 @@ def merge_sessions(stored: DataFrame, events: DataFrame, gap: dt.timedelta = dt.
     untouched = s.filter(~touching | F.col("_lo").isNull()).select(*SESSION_COLUMNS)
     candidates = s.filter(touching).select(
         "user_id", F.col("session_start").alias("start"), F.col("last_event").alias("last"), F.col("events").alias("n"))
-    merged = _as_sessions(_islands(candidates.unionByName(fresh), gap))
+    merged = as_sessions(islands(candidates.unionByName(fresh), gap))
     return untouched.unionByName(merged)
 
 

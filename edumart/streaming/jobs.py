@@ -137,16 +137,56 @@ def append_stream(stream: DataFrame, table_path: str, checkpoint: str) -> Stream
     )
 
 
+def live_sessions(lake: Lake, name: str, version: int, users: DataFrame | None = None) -> DataFrame:
+    """Sessions as of micro-batch ``version``: every logged session not retired by then.
+
+    With ``users`` (a frame of ``user_id``) both logs are narrowed to those
+    users before they meet, so only their slices are shuffled.
+    """
+    made = lake.versions_up_to("gold", name, version, MADE_COL)
+    retired = lake.versions_up_to("gold", f"{name}_retired", version, BATCH_COL)
+    if users is not None:
+        made = made.join(users, "user_id", "left_semi")
+        retired = retired.join(users, "user_id", "left_semi")
+    return made.join(retired.select("user_id", "session_start", MADE_COL), ["user_id", "session_start", MADE_COL],
+                     "left_anti")
+
+
+# Column holding the micro-batch that formed a logged session.
+MADE_COL = "_made"
+
+
 def session_stream(spark: SparkSession, stream: DataFrame, lake: Lake, checkpoint: str,
                    gap: dt.timedelta = dt.timedelta(minutes=30), name: str = "interaction_sessions") -> StreamingQuery:
-    """Maintain ``gold/name`` (inactivity-gap sessions per user) from a click stream, late events included."""
+    """Maintain inactivity-gap sessions per user from a click stream, late events included.
+
+    The sessions table is a log: micro-batch *e* forms sessions from its events
+    and from the live sessions they touch (same user, within ``gap`` of the
+    user's new events), logs the merged sessions as version *e*, and logs the
+    absorbed sessions as retired in version *e* of ``name_retired``.  Only the
+    touched users' live sessions are read, and each micro-batch writes the size
+    of its own result.  :func:`current_sessions` gives the live table.
+    """
+    g = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(gap.total_seconds()))
 
     def apply(batch: DataFrame, epoch: int) -> None:
-        stored = _previous(lake, "gold", name, epoch)
-        if stored is None:
-            stored = spark.createDataFrame([], "user_id long, session_start timestamp_ntz, "
-                                               "last_event timestamp_ntz, events long")
-        _commit(lake, sess.merge_sessions(stored, batch, gap), "gold", name, epoch)
+        fresh = sess.points_to_intervals(batch, gap)
+        span = fresh.groupBy("user_id").agg(F.min("start").alias("_lo"), F.max("last").alias("_hi"))
+        if epoch > 0:
+            mine = live_sessions(lake, name, epoch - 1, users=span.select("user_id"))
+            touching = (F.col("last_event") >= F.col("_lo") - g) & (F.col("session_start") <= F.col("_hi") + g)
+            candidates = mine.join(span, "user_id").filter(touching).select(
+                "user_id", "session_start", "last_event", "events", MADE_COL)
+        else:
+            candidates = spark.createDataFrame([], "user_id long, session_start timestamp_ntz, "
+                                                   "last_event timestamp_ntz, events long, _made long")
+        items = candidates.select("user_id", F.col("session_start").alias("start"),
+                                  F.col("last_event").alias("last"), F.col("events").alias("n"))
+        merged = sess.as_sessions(sess.islands(items.unionByName(fresh), gap)).withColumn(MADE_COL, F.lit(epoch))
+        retired = candidates.select("user_id", "session_start", MADE_COL).withColumn(BATCH_COL, F.lit(epoch))
+        lake.commit(retired, "gold", f"{name}_retired", version=epoch)
+        lake.commit(merged, "gold", name, version=epoch)
+        lake.mark_current("gold", name, epoch)
 
     return (
         stream.select("user_id", "timestamp").writeStream.foreachBatch(apply)
@@ -156,6 +196,12 @@ def session_stream(spark: SparkSession, stream: DataFrame, lake: Lake, checkpoin
     )
 
 
+def current_sessions(lake: Lake, name: str = "interaction_sessions") -> DataFrame | None:
+    """The live sessions table after the last completed micro-batch."""
+    version = lake.marked_version("gold", name)
+    return None if version is None else live_sessions(lake, name, version).drop(MADE_COL)
+
+
 def daily_active_stream(stream: DataFrame, lake: Lake, checkpoint: str, name: str = "daily_active_users",
                         user_col: str = "user_id", time_col: str = "timestamp") -> StreamingQuery:
     """Distinct active users per event date, updated as files arrive.
