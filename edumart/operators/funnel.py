@@ -319,9 +319,13 @@ def sliced_funnel(events: DataFrame, by=(), users: DataFrame | None = None, cour
 
 
 def funnel_by_segment(flags: DataFrame, courses: DataFrame, users: DataFrame) -> DataFrame:
-    """The ordered funnel per (course category, user premium flag); nulls are segments."""
-    c = _one_per_key(courses, "course_id", "category")
-    u = _one_per_key(users, "user_id", "is_premium")
+    """The ordered funnel per (course category, user premium flag); nulls are segments.
+
+    Course ids are unique; a user listed several times is a set of copies, so
+    one flag per user is taken (a fixed-width maximum, hash-aggregated).
+    """
+    c = courses.select("course_id", "category")
+    u = users.groupBy("user_id").agg(F.max("is_premium").alias("is_premium"))
     tagged = flags.join(c, "course_id", "left").join(u, "user_id", "left")
     out = stage_counts(tagged, by=("category", "is_premium"))
     return out.select("category", "is_premium", "pairs", *[s for s, _ in STAGES])
@@ -338,7 +342,7 @@ def funnel_by_month(events: DataFrame) -> DataFrame:
 
 def funnel_by_campaign(flags: DataFrame, campaigns: DataFrame) -> DataFrame:
     """The ordered funnel per campaign of each pair's first enrollment, with the campaign name."""
-    names = _one_per_key(campaigns, "campaign_id", "campaign_name")
+    names = campaigns.select("campaign_id", "campaign_name")  # campaign ids are unique
     out = stage_counts(flags, by=("campaign_id",))
     return out.join(names, "campaign_id", "left").select(
         "campaign_id", "campaign_name", "pairs", *[s for s, _ in STAGES]

@@ -106,23 +106,32 @@ def top_viewed_courses(course_views: DataFrame, courses: DataFrame, k: int = 20)
     top = counts.orderBy(F.desc("views"), F.asc("course_id")).limit(k)
     # At most k rows here, so one partition ranks them.
     ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(F.desc("views"), F.asc("course_id"))))
-    cats = courses.groupBy("course_id").agg(F.first("category").alias("category"))
+    # Course ids are unique, so the lookup adds at most one category per course.
+    cats = courses.select("course_id", "category")
     return ranked.join(cats, "course_id", "left").select(
         F.col("rank").cast("int"), "course_id", F.col("views").cast("long"), "category"
     )
 
 
 def interaction_sessions(user_interactions: DataFrame) -> DataFrame:
-    """Per recorded session id: user, first and last event, events, distinct event types, device."""
+    """Per recorded session id: user, first and last event, events, distinct event types, device.
+
+    The smallest device name is taken over distinct (session, device) pairs:
+    a minimum over text has no fixed-width buffer and would sort every row,
+    while the pairs are about one per session.
+    """
     s = user_interactions.filter(F.col("session_id").isNotNull())
-    return s.groupBy("session_id").agg(
+    main = s.groupBy("session_id").agg(
         F.min("user_id").alias("user_id"),
         F.min("timestamp").alias("first_event"),
         F.max("timestamp").alias("last_event"),
         F.count(F.lit(1)).alias("events"),
         F.count_distinct("event_type").alias("distinct_types"),
-        F.min("device_type").alias("device_type"),
     )
+    devices = (s.filter(F.col("device_type").isNotNull()).select("session_id", "device_type").distinct()
+               .groupBy("session_id").agg(F.min("device_type").alias("device_type")))
+    return main.join(devices, "session_id", "left").select(
+        "session_id", "user_id", "first_event", "last_event", "events", "distinct_types", "device_type")
 
 
 def view_duration_quantiles(course_views: DataFrame, courses: DataFrame, accuracy: int = 10000) -> DataFrame:
@@ -131,7 +140,7 @@ def view_duration_quantiles(course_views: DataFrame, courses: DataFrame, accurac
     ``percentile_approx`` keeps a mergeable sketch per group whose rank error is
     at most 1/``accuracy`` of the group size, and returns observed values.
     """
-    cats = courses.groupBy("course_id").agg(F.first("category").alias("category"))
+    cats = courses.select("course_id", "category")  # course ids are unique
     v = course_views.filter(F.col("duration_seconds").isNotNull()).select("course_id", "duration_seconds")
     j = v.join(cats, "course_id", "left")
     q = F.percentile_approx("duration_seconds", [0.5, 0.9, 0.99], accuracy)
