@@ -53,20 +53,25 @@ def _version_id(key: str) -> F.Column:
     )
 
 
-def snapshot(history: DataFrame, source: DataFrame, key: str, as_of: dt.datetime | str,
-             updated_at: str = "updated_at", close_deleted: bool = True) -> DataFrame:
-    """The history after one snapshot run of ``source`` (one row per key) at ``as_of``."""
+def snapshot_parts(open_versions: DataFrame, closed_versions: DataFrame, source: DataFrame, key: str,
+                   as_of: dt.datetime | str, updated_at: str = "updated_at",
+                   close_deleted: bool = True) -> tuple[DataFrame, DataFrame]:
+    """One snapshot run on a history kept as open versions plus closed versions.
+
+    Returns ``(next_open, newly_closed)``.  Closed versions never change, so a
+    run rewrites only the open versions (one row per key) and appends the
+    versions it closes.  The closed versions are read only for source keys
+    that have no open version (new or returning keys), to start their new
+    version after their last close.
+    """
     as_of_lit = ts_literal(as_of if isinstance(as_of, dt.datetime) else dt.datetime.fromisoformat(str(as_of)))
     cols = source.columns
 
-    closed = history.filter(F.col("dbt_valid_to").isNotNull())
-    open_ = history.filter(F.col("dbt_valid_to").isNull())
-    last_close = closed.groupBy(key).agg(F.max("dbt_valid_to").alias("_last_close"))
+    reopening = source.select(key).join(open_versions.select(key), key, "left_anti")
+    last_close = (closed_versions.join(reopening, key, "left_semi")
+                  .groupBy(key).agg(F.max("dbt_valid_to").alias("_last_close")))
 
-    o = open_.select(
-        F.col(key).alias("_k"),
-        F.struct(*[F.col(c) for c in cols + list(META)]).alias("_open"),
-    )
+    o = open_versions.select(F.col(key).alias("_k"), F.struct(*[F.col(c) for c in cols + list(META)]).alias("_open"))
     s = source.select(F.col(key).alias("_k"), F.struct(*[F.col(c) for c in cols]).alias("_src"))
     s = s.join(last_close.withColumnRenamed(key, "_k"), "_k", "left")
     j = o.join(s, "_k", "full_outer")
@@ -78,19 +83,22 @@ def snapshot(history: DataFrame, source: DataFrame, key: str, as_of: dt.datetime
     changed = has_open & has_src & (src_ts > open_from)
     deleted = has_open & ~has_src & F.lit(close_deleted)
     new_key = ~has_open & has_src
+    ordered = cols + list(META)
 
-    # 1. Open versions: kept, closed by a newer update, or closed as deleted.
+    # Open versions that end now: closed by a newer update, or as deleted.
     end = F.when(changed, src_ts).when(deleted, as_of_lit)
-    kept_open = j.filter(has_open).select(
+    open_rows = j.filter(has_open).select(
         *[F.col(f"_open.{c}").alias(c) for c in cols],
         F.col("_open.dbt_scd_id").alias("dbt_scd_id"),
         F.col("_open.dbt_updated_at").alias("dbt_updated_at"),
         F.col("_open.dbt_valid_from").alias("dbt_valid_from"),
         end.alias("dbt_valid_to"),
     )
+    still_open = open_rows.filter(F.col("dbt_valid_to").isNull()).select(*ordered)
+    newly_closed = open_rows.filter(F.col("dbt_valid_to").isNotNull()).select(*ordered)
 
-    # 2. New versions: for changed keys from the update, for new or returning keys
-    #    from the later of the update and the last close.
+    # New versions: for changed keys from the update, for new or returning keys
+    # from the later of the update and the last close.
     start = F.when(changed, src_ts).otherwise(
         F.when(F.col("_last_close").isNull(), src_ts).otherwise(F.greatest(src_ts, F.col("_last_close")))
     )
@@ -106,8 +114,17 @@ def snapshot(history: DataFrame, source: DataFrame, key: str, as_of: dt.datetime
         "dbt_valid_from",
         F.lit(None).cast("timestamp_ntz").alias("dbt_valid_to"),
     )
-    ordered = cols + list(META)
-    return closed.select(*ordered).unionByName(kept_open.select(*ordered)).unionByName(opened.select(*ordered))
+    return still_open.unionByName(opened.select(*ordered)), newly_closed
+
+
+def snapshot(history: DataFrame, source: DataFrame, key: str, as_of: dt.datetime | str,
+             updated_at: str = "updated_at", close_deleted: bool = True) -> DataFrame:
+    """The history after one snapshot run of ``source`` (one row per key) at ``as_of``."""
+    ordered = source.columns + list(META)
+    closed = history.filter(F.col("dbt_valid_to").isNotNull())
+    open_ = history.filter(F.col("dbt_valid_to").isNull())
+    next_open, newly_closed = snapshot_parts(open_, closed, source, key, as_of, updated_at, close_deleted)
+    return closed.select(*ordered).unionByName(newly_closed).unionByName(next_open)
 
 
 def open_versions_per_key(history: DataFrame, key: str) -> DataFrame:

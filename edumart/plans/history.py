@@ -45,17 +45,36 @@ class SnapshotError(RuntimeError):
     pass
 
 
+# Column recording the run that closed a version, in the closed-versions log.
+RUN_COL = "_run"
+
+
 def snapshot_run(lake: Lake, name: str, source: DataFrame, key: str, as_of: dt.datetime,
                  close_deleted: bool = True, check: bool = True) -> DataFrame:
-    """One scheduled snapshot run: read the current history, apply the source, commit a new version."""
-    current = lake.current("gold", name)
-    if current is None:
-        current = h.empty_history(lake.spark, source)
-    nxt = h.snapshot(current, source, key, as_of, close_deleted=close_deleted)
-    written = lake.commit(nxt, "gold", name)
-    if check and not h.open_versions_per_key(written, key).isEmpty():
+    """One scheduled snapshot run; returns the whole history after it.
+
+    The history is stored as ``name_open`` (the open versions, one per key,
+    rewritten each run as a new version) and ``name_closed`` (a log that each
+    run appends the versions it closed to), so a run's writes grow with the
+    number of keys and changes, never with the length of the history.
+    """
+    previous = lake.current_version("gold", f"{name}_open")
+    if previous is None:
+        # A run in a new process continues from the durable marker.
+        previous = lake.marked_version("gold", f"{name}_open")
+    run = 0 if previous is None else previous + 1
+    empty = h.empty_history(lake.spark, source)
+    open_now = empty if previous is None else lake.read_version("gold", f"{name}_open", previous)
+    closed = empty if previous is None else (
+        lake.versions_up_to("gold", f"{name}_closed", previous, RUN_COL).drop(RUN_COL))
+    next_open, newly_closed = h.snapshot_parts(open_now, closed, source, key, as_of, close_deleted=close_deleted)
+    lake.commit(newly_closed.withColumn(RUN_COL, F.lit(run)), "gold", f"{name}_closed", version=run)
+    written_open = lake.commit(next_open, "gold", f"{name}_open", version=run)
+    if check and not h.open_versions_per_key(written_open, key).isEmpty():
         raise SnapshotError(f"{name}: a key holds more than one open version")
-    return written
+    lake.mark_current("gold", f"{name}_open", run)
+    all_closed = lake.versions_up_to("gold", f"{name}_closed", run, RUN_COL).drop(RUN_COL)
+    return all_closed.unionByName(written_open)
 
 
 def single_run_user_history(spark: SparkSession, source_dir: str, as_of: dt.datetime = dt.datetime(2024, 7, 1),

@@ -264,3 +264,19 @@ def test_marks_and_as_of_do_not_shift_with_the_session_zone(spark):
         assert [r.dbt_valid_to for r in h.collect()] == [T3]
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_snapshot_runs_continue_across_processes(spark):
+    import tempfile
+
+    from edumart.plans.history import snapshot_run
+    from edumart.sources.lake import Lake
+
+    root = "file://" + tempfile.mkdtemp(prefix="history-")
+    src1 = spark.createDataFrame([(1, "a", T1), (2, "b", T1)], HIST)
+    src2 = spark.createDataFrame([(1, "a2", T2)], HIST)
+    snapshot_run(Lake(spark, root), "h", src1, "id", T1)
+    # A fresh Lake object stands for the next scheduled run in a new process.
+    h = snapshot_run(Lake(spark, root), "h", src2, "id", T3)
+    got = sorted((r.id, r.dbt_valid_from, r.dbt_valid_to) for r in h.collect())
+    assert got == [(1, T1, T2), (1, T2, None), (2, T1, T3)]
