@@ -85,14 +85,15 @@ class Lake:
         return (layer, name) in self._versions
 
     def commit(self, df: DataFrame, layer: str, name: str, version: int | None = None,
-               stats: dict[str, Column] | None = None) -> DataFrame:
+               stats: dict[str, Column] | None = None, merge_stats=None) -> DataFrame:
         """Write the next state of a table to a new version folder and return a scan of it.
 
         ``version`` may be given explicitly (for example a stream's batch id), which
         makes a retried commit of the same version rewrite the same folder.
         ``stats`` are aggregates observed while the version is written (no extra
         scan) and kept beside it, such as the row count and high-water mark the
-        next incremental run needs.
+        next incremental run needs; ``merge_stats`` may turn them into running
+        totals before they are kept.
         """
         key = (layer, name)
         if version is None:
@@ -109,6 +110,8 @@ class Lake:
         self._schemas[key] = df.schema
         if seen is not None:
             values = seen.get
+            if merge_stats is not None:
+                values = merge_stats(values)
             row = self.spark.createDataFrame([tuple(values[k] for k in stats)], stats_schema).coalesce(1)
             row.write.mode("overwrite").parquet(f"{self.path(layer, name)}/_stats/v{version:08d}")
             self._stats[(layer, name, version)] = dict(values)

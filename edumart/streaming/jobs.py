@@ -29,6 +29,7 @@ from pyspark.sql.streaming import StreamingQuery
 from edumart.operators import incremental as inc
 from edumart.operators import sessions as sess
 from edumart.sources.csv import DATE_FORMAT, EMPTY_MARK, TIMESTAMP_FORMAT, restore_empty_strings
+from edumart.sources.keyed_log import BATCH_COL, KeyedLog
 from edumart.sources.lake import Lake
 
 
@@ -57,23 +58,10 @@ def keyed_upsert_stream(spark: SparkSession, stream: DataFrame, lake: Lake, name
     (``availableNow``); call it again when more files land.
     """
 
+    log = KeyedLog(lake, "silver", name, key, time_col, order_by=order_by, load_col=load_col)
+
     def apply(batch: DataFrame, epoch: int) -> None:
-        staged = to_base(batch)
-        before = lake.version_stats("silver", name, epoch - 1) if epoch > 0 else None
-        rows_before = before["rows"] if before else 0
-        mark_before = before["mark"] if before else None
-        kept = inc.keep_after_marks(staged, time_col, load_col, rows_before == 0, mark_before)
-        if rows_before > 0 and mark_before is None:
-            kept = kept.limit(0)
-        latest = inc.one_per_key(kept, key, order_by=(load_col, *order_by)).withColumn(BATCH_COL, F.lit(epoch))
-        stats = {"rows": F.count(F.lit(1)), "mark": F.max(time_col)}
-        lake.commit(latest, "silver", name, version=epoch, stats=stats)
-        seen = lake.version_stats("silver", name, epoch)
-        marks = [m for m in (mark_before, seen["mark"]) if m is not None]
-        running = {"rows": rows_before + seen["rows"], "mark": max(marks) if marks else None}
-        schema = latest.agg(*[c.alias(k) for k, c in stats.items()]).schema
-        lake.record_stats("silver", name, epoch, running, schema)
-        lake.mark_current("silver", name, epoch)
+        log.append(to_base(batch), epoch)
 
     return (
         stream.writeStream.foreachBatch(apply)
@@ -83,23 +71,10 @@ def keyed_upsert_stream(spark: SparkSession, stream: DataFrame, lake: Lake, name
     )
 
 
-# Column holding the micro-batch that wrote a log row.
-BATCH_COL = "_batch"
-
-
 def current_base(lake: Lake, name: str, key: str, order_by: Sequence[str] = (),
                  load_col: str = "_loaded_at") -> DataFrame | None:
-    """The keyed base as of the last completed micro-batch: the latest logged row per id, all null-id rows.
-
-    A max-by aggregate with map-side partial aggregation; readers that need it
-    often can write the result as a compacted table.
-    """
-    version = lake.marked_version("silver", name)
-    if version is None:
-        return None
-    log = lake.versions_up_to("silver", name, version, BATCH_COL)
-    latest = inc.one_per_key(log, key, order_by=(BATCH_COL, load_col, *order_by))
-    return latest.drop(BATCH_COL, load_col)
+    """The keyed base as of the last completed micro-batch: the latest logged row per id, all null-id rows."""
+    return KeyedLog(lake, "silver", name, key, "", order_by=order_by, load_col=load_col).resolved()
 
 
 def parquet_load_stream(spark: SparkSession, folder: str, schema: str) -> DataFrame:
