@@ -54,10 +54,42 @@ class KeyedLog:
         self.lake.mark_current(self.layer, self.name, version)
 
     def rows(self, first: int, last: int) -> DataFrame:
-        """Raw log rows written by loads ``first`` to ``last`` (with the load and version columns)."""
+        """Log rows written by loads ``first`` to ``last`` (with the load and version columns).
+
+        After a compaction at load *c*, rows of loads up to *c* come from the
+        compacted snapshot, which holds only their latest versions; superseded
+        rows never count, so every reader gets the same answer.
+        """
         log = self.lake.versions_up_to(self.layer, self.name, last, BATCH_COL)
+        compacted = self.compacted_at()
+        if compacted is not None and compacted <= last:
+            snapshot = self.lake.spark.read.parquet(self._compacted_path(compacted))
+            log = log.filter(F.col(BATCH_COL) > F.lit(compacted)).unionByName(snapshot)
         return log.filter(F.col(BATCH_COL) >= F.lit(first))
 
+    def _compacted_path(self, version: int) -> str:
+        return f"{self.lake.path(self.layer, self.name)}_compacted/c{version:08d}"
+
+    def compacted_at(self) -> int | None:
+        """The load up to which the log has been compacted, if it has."""
+        return self.lake.marked_version(self.layer, f"{self.name}_compacted")
+
+    def compact(self, version: int | None = None) -> None:
+        """Fold the log up to ``version`` (default: the last load) into one snapshot of latest rows.
+
+        The snapshot keeps each row's load and version columns, so later loads
+        still resolve against it exactly; readers then list one snapshot plus
+        the newer load folders instead of every load since the start.
+        """
+        if version is None:
+            version = self.lake.marked_version(self.layer, self.name)
+        if version is None:
+            return
+        log = self.rows(0, version)
+        latest = inc.one_per_key(log, self.key, order_by=(BATCH_COL, self.load_col, *self.order_by))
+        latest.write.mode("overwrite").parquet(self._compacted_path(version))
+        self.lake.mark_current(self.layer, f"{self.name}_compacted", version)
+
     def resolve(self, log: DataFrame) -> DataFrame:
         """Latest row per id of the given log rows; null-id rows are all kept."""
         latest = inc.one_per_key(log, self.key, order_by=(BATCH_COL, self.load_col, *self.order_by))

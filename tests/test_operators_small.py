@@ -280,3 +280,25 @@ def test_snapshot_runs_continue_across_processes(spark):
     h = snapshot_run(Lake(spark, root), "h", src2, "id", T3)
     got = sorted((r.id, r.dbt_valid_from, r.dbt_valid_to) for r in h.collect())
     assert got == [(1, T1, T2), (1, T2, None), (2, T1, T3)]
+
+
+def test_keyed_log_compaction_keeps_the_table(spark):
+    import tempfile
+
+    from edumart.sources.keyed_log import KeyedLog
+    from edumart.sources.lake import Lake
+
+    lake = Lake(spark, "file://" + tempfile.mkdtemp(prefix="keyed-log-"))
+    log = KeyedLog(lake, "silver", "base", "id", "t")
+    schema = "id long, t timestamp_ntz, v string, _loaded_at timestamp_ntz"
+    L1, L2, L3 = dt.datetime(2024, 2, 1), dt.datetime(2024, 2, 2), dt.datetime(2024, 2, 3)
+    log.append(spark.createDataFrame([(1, T1, "a", L1), (2, T1, "b", L1), (None, T1, "n", L1)], schema), 0)
+    log.append(spark.createDataFrame([(1, T2, "a2", L2)], schema), 1)
+    before = sorted(map(tuple, log.resolved().collect()), key=str)
+    log.compact()
+    assert sorted(map(tuple, log.resolved().collect()), key=str) == before
+    log.append(spark.createDataFrame([(2, T3, "b3", L3), (1, T1, "late", L3)], schema), 2)
+    after = sorted((r.id, r.v) for r in log.resolved().collect() if r.id is not None)
+    assert after == [(1, "a2"), (2, "b3")]
+    rows, mark = log.state(2)
+    assert rows == 5 and mark == T3  # rows appended so far; only emptiness matters
