@@ -15,6 +15,7 @@ import os
 import struct
 from array import array
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -76,8 +77,9 @@ def sentencepiece_model(tokens: list[bytes]) -> bytes:
     return b"".join(pieces) + unknown + _block(2, trainer) + _block(3, normaliser)
 
 
+@lru_cache(maxsize=1)
 def piece_encoder(model: bytes) -> PartEncoder:
-    """An encoder that splits by the pattern and encodes every match by itself."""
+    """An encoder that splits by the pattern and encodes every match by itself; a worker keeps it."""
     import regex
     import sentencepiece
 
@@ -93,7 +95,7 @@ def piece_encoder(model: bytes) -> PartEncoder:
             out += [b"".join([array("I", next(ids)).tobytes() for _ in ms]) for ms in split]
         return out
 
-    return PartEncoder(encode_many)
+    return PartEncoder(encode_many, limit=400_000)
 
 
 def encode(docs: DataFrame, ranks_file: str) -> DataFrame:

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -28,11 +29,13 @@ def piece_lengths(n: int, longest: int) -> list[int]:
     return [longest] * (n // longest) + [1 << k for k in range(rest.bit_length() - 1, -1, -1) if rest >> k & 1]
 
 
+@lru_cache(maxsize=1)
 def file_encoder(tokenizer_file: str, together: int = 200) -> PartEncoder:
     """An encoder by a byte-level tokenizer's JSON file; names of special tokens in a text are ordinary text.
 
     Words that a space starts are encoded ``together`` as one text, since a call
     costs more than a word, and told apart by the bytes that their ids stand for.
+    A worker keeps the encoder, and with it the known parts, from task to task.
     """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
