@@ -10,11 +10,23 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from edumart.session import new_run_dir
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def stored(rows: DataFrame, label: str) -> DataFrame:
+    """The same rows, written to the cluster's shared folder and read from there.
+
+    What follows starts from the files, so a lost executor costs no earlier step.
+    """
+    path = new_run_dir(rows.sparkSession, label)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def keyed_text(docs: DataFrame, *more: str) -> DataFrame:
     """doc_id, text and the named columns only, so that other columns never reach a Python worker."""
     return docs.select("doc_id", F.col("text").cast("string").alias("text"), *more)
