@@ -38,7 +38,7 @@ def argument_errors(arguments: str, properties: str, required: str) -> Column:
                           lambda name: F.concat(F.lit("missing "), name))
     unknown = F.transform(F.array_except(names, F.map_keys(properties)), lambda name: F.concat(F.lit("unknown "), name))
     wrong = F.filter(F.map_entries(given), lambda e: F.coalesce(
-        ~F.call_function("schema_of_variant", e["value"]).rlike(wanted(e["key"])), F.lit(False)))
+        ~F.rlike(F.call_function("schema_of_variant", e["value"]), wanted(e["key"])), F.lit(False)))
     wrong = F.transform(wrong, lambda e: F.concat(e["key"], F.lit(" is no "), F.col(properties)[e["key"]]["type"]))
     return F.when(F.col(properties).isNull(), F.array(F.lit("unknown tool"))).when(
         ~is_object, F.array(F.lit("arguments are no object"))).otherwise(F.array_sort(F.concat(missing, unknown, wrong)))
@@ -103,9 +103,8 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, tools: DataFrame) -> D
     more = F.when(F.col("in_circle"), F.array(F.lit("waits for itself"))).when(
         F.col("call_id").isNull(), F.array(F.lit("no call id"))).when(
         ~own, F.array(F.lit("repeated call id"))).otherwise(F.array().cast("array<string>"))
-    given = F.coalesce(F.to_json("parsed"), F.get_json_object(F.to_json(F.struct("arguments")), "$"))
-    given = F.when(F.col("parsed").isNull(), F.regexp_extract(F.to_json(F.struct("arguments")), r'^\{"arguments":(.*)\}$', 1)).otherwise(given)
-    given = F.when(F.col("arguments").isNull(), F.lit("null")).otherwise(given)
+    as_text = F.regexp_extract(F.to_json(F.struct("arguments")), r'(?s)^\{"arguments":(.*)\}$', 1)
+    given = F.coalesce(F.to_json("parsed"), F.when(F.col("arguments").isNotNull(), as_text), F.lit("null"))
     rest = F.to_json(F.struct(F.col("call_id").alias("id"), "name"), {"ignoreNullFields": "false"})
     out = rows.select(
         "conv_id", F.when(own, F.col("at_turn")).otherwise(F.col("turn")).alias("at_turn"), F.coalesce("depth", F.lit(0)).alias("depth"),
