@@ -10,8 +10,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, StructField, StructType
 
 from edumart.functions.calendar import ts_literal
 from edumart.operators.funnel import enrich_funnel, user_course_funnel
@@ -121,42 +122,40 @@ def upsert(target: DataFrame, batch: DataFrame, keys: str | Sequence[str], colum
     return kept.unionByName(b)
 
 
-def keep_after_marks(rows: DataFrame, time_col: str, load_col: str, target_empty: bool, target_mark) -> DataFrame:
+def keep_after_marks(rows: DataFrame, time_col: str, load_col: str, target_empty: bool, target_mark,
+                     key: str, order_by: Sequence[str] = ()) -> DataFrame:
     """Rows of consecutive load batches that a strict high-water mark admits, batch by batch.
 
-    Applying batches one at a time, a row of batch *b* is kept when its time is
-    strictly later than the mark before *b*.  Kept rows never lower the mark,
-    and a batch's latest row is always kept when it beats the mark, so the mark
-    before *b* is simply the latest time over the target and all earlier
-    batches.  That running maximum is computed over the per-batch maxima (one
-    row per batch, tiny) and joined back, so any number of batches is applied
-    in one pass with exactly the one-at-a-time result.  If the target is empty
-    the first batch is kept whole.
+    A batch's rows are admitted when they are later than every row stored before
+    it; an empty target takes the first batch whole.  A row counts as stored only
+    if it is its id's latest version within its batch, so a correction with an
+    earlier event time lowers what its batch adds to the mark.  The marks of all
+    batches are computed together and again from what they admit, until they no
+    longer change.  Each turn settles at least one more batch, and without such
+    corrections two turns are enough.  One value per load reaches the driver.
     """
-    per_batch = rows.groupBy(load_col).agg(F.max(time_col).alias("_batch_max"))
-    w = Window.orderBy(load_col).rowsBetween(Window.unboundedPreceding, -1)
-    marks = per_batch.select(
-        load_col,
-        F.max("_batch_max").over(w).alias("_prior_max"),
-        F.row_number().over(Window.orderBy(load_col)).alias("_batch_no"),
-    )
-    if target_mark is not None:
-        mark = F.greatest(F.col("_prior_max"), ts_literal(target_mark))
-    else:
-        mark = F.col("_prior_max")
-    later = F.col(time_col) > mark
-    if target_empty:
-        # The first batch fills the base whole; if none of its rows has a time,
-        # the base has no mark and admits nothing afterwards.
-        first_max = F.first("_batch_max").over(
-            Window.orderBy(load_col).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-        marks = marks.join(per_batch.select(load_col, first_max.alias("_first_max")), load_col)
-        keep = (F.col("_batch_no") == 1) | (F.col("_first_max").isNotNull() & later)
-    else:
-        keep = later
-    # One row per load batch: bounded by the number of loads, not by data volume.
-    marked = rows.join(F.broadcast(marks), load_col)
-    return marked.filter(keep).select(*rows.columns)
+    loads = [r[0] for r in rows.select(load_col).distinct().orderBy(load_col).collect()]
+    types = {f.name: f.dataType for f in rows.schema.fields}
+    schema = StructType([StructField(load_col, types[load_col]), StructField("_mark", types[time_col]),
+                         StructField("_whole", BooleanType())])
+
+    def admitted(marks: list) -> DataFrame:
+        first = [target_empty and i == 0 for i in range(len(loads))]
+        table = rows.sparkSession.createDataFrame(list(zip(loads, marks, first, strict=True)), schema)
+        later = F.col("_whole") | (F.col(time_col) > F.col("_mark"))
+        return rows.join(table, load_col).filter(later).select(*rows.columns)
+
+    marks, added = None, {}
+    while True:
+        found, mark = [], target_mark
+        for load in loads:
+            found.append(mark)
+            mark = max((t for t in (mark, added.get(load)) if t is not None), default=None)
+        if found == marks or len(loads) < 2:
+            return admitted(found)
+        marks = found
+        stored = one_per_key(admitted(marks), (load_col, key), order_by)
+        added = dict(stored.groupBy(load_col).agg(F.max(time_col)).collect())
 
 
 def apply_load_batches(target: DataFrame, loads: DataFrame, key: str, time_col: str, load_col: str = "_loaded_at",
@@ -175,9 +174,7 @@ def apply_load_batches(target: DataFrame, loads: DataFrame, key: str, time_col:
     if target_state is None:
         target_state = high_water_mark(target, target_time_col or time_col)
     empty, mark = target_state
-    kept = keep_after_marks(loads, time_col, load_col, empty, mark)
-    if not empty and mark is None:
-        kept = kept.limit(0)
+    kept = keep_after_marks(loads, time_col, load_col, empty, mark, key, order_by)
     latest = one_per_key(kept, key, order_by=(load_col, *order_by))
     cols = [c for c in target.columns]
     return upsert(target, latest.select(*cols), key)

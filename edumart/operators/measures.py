@@ -150,23 +150,16 @@ def daily_active_users(events: DataFrame, date_col: str = "event_date", user_col
     )
 
 
-def approx_daily_active_users(events: DataFrame, rsd: float = 0.01, exact_below: int = 1000,
+def approx_daily_active_users(events: DataFrame, sketch_bits: int = 14,
                               date_col: str = "event_date", user_col: str = "user_id") -> DataFrame:
     """Estimated distinct users per date, in bounded memory.
 
-    Each date gets a HyperLogLog++ sketch (memory fixed by ``rsd``).  Where the
-    estimate is under ``exact_below``, a single unit of error would already be
-    a large relative error, so those dates are counted exactly.  That second
-    pass reads only their rows, through a broadcast of at most one row per
-    date.
+    Each date gets one HyperLogLog sketch of 2 ** ``sketch_bits`` registers, merged
+    from the tasks' sketches; by default its standard error is under 1 %.
     """
     active = events.filter(F.col(date_col).isNotNull() & F.col(user_col).isNotNull())
-    estimate = active.groupBy(date_col).agg(F.approx_count_distinct(user_col, rsd).alias("_estimate"))
-    small = estimate.filter(F.col("_estimate") < exact_below).select(date_col)
-    exact = (active.join(F.broadcast(small), date_col, "left_semi")
-             .groupBy(date_col).agg(F.count_distinct(user_col).alias("_exact")))
-    return estimate.join(exact, date_col, "left").select(
-        date_col, F.coalesce("_exact", "_estimate").cast("long").alias("active_users"))
+    sketch = F.hll_sketch_agg(user_col, F.lit(sketch_bits))
+    return active.groupBy(date_col).agg(F.hll_sketch_estimate(sketch).alias("active_users"))
 
 
 def cohort_retention(users: DataFrame, events: DataFrame) -> DataFrame:

@@ -65,7 +65,7 @@ def cluster_conf(input_bytes: int, partition_bytes: int = 256 << 20) -> dict[str
     stage that produces them, is under 64 MB.  Streaming state lives in
     RocksDB, on local disk, instead of the executor heap.
     """
-    partitions = max(200, min(200_000, input_bytes // partition_bytes))
+    partitions = max(200, input_bytes // partition_bytes)
     return {
         **RECOMMENDED_CONF,
         "spark.sql.shuffle.partitions": str(partitions),

@@ -39,9 +39,8 @@ class KeyedLog:
     def append(self, staged: DataFrame, version: int) -> None:
         """Apply the load batches in ``staged`` (base rows plus the load column) as ``version``."""
         rows_before, mark_before = self.state(version - 1)
-        kept = inc.keep_after_marks(staged, self.time_col, self.load_col, rows_before == 0, mark_before)
-        if rows_before > 0 and mark_before is None:
-            kept = kept.limit(0)
+        kept = inc.keep_after_marks(staged, self.time_col, self.load_col, rows_before == 0, mark_before,
+                                    self.key, self.order_by)
         latest = inc.one_per_key(kept, self.key, order_by=(self.load_col, *self.order_by))
         latest = latest.withColumn(BATCH_COL, F.lit(version))
         stats = {"rows": F.count(F.lit(1)), "mark": F.max(self.time_col)}

@@ -247,7 +247,7 @@ def test_cluster_conf_scales_partitions():
 
     small, big = cluster_conf(10 << 30), cluster_conf(100 << 40)
     assert int(small["spark.sql.shuffle.partitions"]) == 200
-    assert int(big["spark.sql.shuffle.partitions"]) == 200_000
+    assert int(big["spark.sql.shuffle.partitions"]) == 409_600
     assert big["spark.sql.adaptive.skewJoin.enabled"] == "true"
 
 
