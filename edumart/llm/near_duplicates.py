@@ -10,6 +10,11 @@ Copies with equal sets are one class, whose first document stands for it.  In a
 table's group no pair list is made at first: each member is compared with one
 hub, found links join components, and new hubs follow as long as they link
 much.  What then still shares a key across components is compared pair by pair.
+
+Texts of a pair are only fetched where parity sketches allow the similarity.  A
+sketch has one bit for each of 1,024 parts of the hash range: whether a set has
+an odd number of shingles there.  Two sets differ in at least as many shingles as
+their sketches differ in bits, so this rules out no link.
 """
 
 from __future__ import annotations
@@ -26,7 +31,8 @@ from pyspark.sql import functions as F
 from edumart.llm.texts import bytes_of, keyed_text, read_table, slices, stored
 
 LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
-SIGNED = "doc_id long, n_shingles long, set_key binary, first array<long>, second array<long>"
+SIGNED = "doc_id long, n_shingles long, set_key binary, parity array<long>, first array<long>, second array<long>"
+PARITY_LONGS = 16
 
 
 def shingles(text: bytes, width: int) -> np.ndarray:
@@ -40,6 +46,12 @@ def shingles(text: bytes, width: int) -> np.ndarray:
     return np.unique(total ^ (total >> np.uint64(32)))
 
 
+def parity(values: np.ndarray) -> np.ndarray:
+    """The parity sketch of a set of 64-bit hashes, as whole numbers of 64 bits."""
+    odd = np.bincount((values >> np.uint64(54)).astype(np.int64), minlength=64 * PARITY_LONGS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
     """Whether two sets share at least ``percent`` of their union."""
     common = len(np.intersect1d(a, b, assume_unique=True))
@@ -47,7 +59,7 @@ def similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
 
 
 def signatures(docs: DataFrame, width: int, hashes: int = 16, joined: int = 3) -> DataFrame:
-    """Per row: the size and a digest of its shingle set, and two collections of ``hashes`` hashes.
+    """Per row: the size, a digest and the parity sketch of its shingle set, and two collections of ``hashes`` hashes.
 
     Each hash is made of ``joined`` minimum hashes.  A text without words has an
     empty set and no hashes.
@@ -72,14 +84,15 @@ def signatures(docs: DataFrame, width: int, hashes: int = 16, joined: int = 3) -
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id").cast(pa.int64()), pa.array(map(len, sets), pa.int64()),
                  pa.array([xxhash.xxh3_128_digest(s.tobytes()) for s in sets], pa.binary()),
+                 pa.array(map(parity, sets), pa.list_(pa.int64())),
                  *(pa.array(half, pa.list_(pa.int64())) for half in halves)],
-                names=["doc_id", "n_shingles", "set_key", "first", "second"])
+                names=["doc_id", "n_shingles", "set_key", "parity", "first", "second"])
 
     return keyed_text(docs).mapInArrow(sign, SIGNED)
 
 
 def key_table(classes: DataFrame) -> DataFrame:
-    """(key, doc_id, n_shingles) for the keys of all pairs of hashes that can have company.
+    """(key, doc_id) for the keys of all pairs of hashes that can have company.
 
     A key needs its first half in common, so only halves that several documents
     share are combined with the second collection.
@@ -87,9 +100,9 @@ def key_table(classes: DataFrame) -> DataFrame:
     halves = classes.select("doc_id", F.posexplode("first").alias("place", "half"))
     shared = halves.groupBy("place", "half").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("place", "half")
     met = halves.join(shared, ["place", "half"], "left_semi")
-    wide = met.join(classes.select("doc_id", "n_shingles", "second"), "doc_id")
-    keys = wide.select("doc_id", "n_shingles", "place", "half", F.posexplode("second").alias("other_place", "other"))
-    return keys.select(F.xxhash64("place", "half", "other_place", "other").alias("key"), "doc_id", "n_shingles")
+    wide = met.join(classes.select("doc_id", "second"), "doc_id")
+    keys = wide.select("doc_id", "place", "half", F.posexplode("second").alias("other_place", "other"))
+    return keys.select(F.xxhash64("place", "half", "other_place", "other").alias("key"), "doc_id")
 
 
 def verified(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
@@ -129,9 +142,12 @@ def components(links: DataFrame) -> DataFrame:
         state = now
 
 
-def _near_in_size(a: Column, b: Column, percent: int) -> Column:
-    """Sets of sizes further apart can't reach the similarity."""
-    return 100 * F.least(a, b) >= percent * F.greatest(a, b)
+def _can_be_similar(a: str, b: str, percent: int) -> Column:
+    """Whether sizes and parity sketches of two sets allow the similarity; each side has n_shingles and parity."""
+    sizes = F.col(f"{a}.n_shingles"), F.col(f"{b}.n_shingles")
+    near_in_size = 100 * F.least(*sizes) >= percent * F.greatest(*sizes)
+    bits = [F.bit_count(F.col(f"{a}.parity")[k].bitwiseXOR(F.col(f"{b}.parity")[k])) for k in range(PARITY_LONGS)]
+    return near_in_size & ((100 + percent) * sum(bits[1:], bits[0]) <= (100 - percent) * (sizes[0] + sizes[1]))
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -150,6 +166,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     classes = sets.join(first, ["set_key", "doc_id"]).dropDuplicates(["set_key", "doc_id"])
     table = stored(key_table(classes), "keys")
     labels = stored(table.select("doc_id", F.col("doc_id").alias("label")).distinct(), "labels")
+    sketches = classes.select("doc_id", "n_shingles", "parity")
     texts = docs.join(labels.select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
     texts = stored(texts, "texts")
 
@@ -167,20 +184,22 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     nodes, turn = labels.count(), 0
     while True:
         members = table.join(labels, "doc_id")
-        hub = F.min(F.struct(F.xxhash64("doc_id", F.lit(turn)).alias("order"), "doc_id", "n_shingles", "label")).alias("hub")
+        hub = F.min(F.struct(F.xxhash64("doc_id", F.lit(turn)).alias("order"), "doc_id", "label")).alias("hub")
         groups = members.groupBy("key").agg(hub, F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
-        pairs = members.join(groups.select("key", "hub"), "key").where(
-            (F.col("label") != F.col("hub.label")) & _near_in_size(F.col("n_shingles"), F.col("hub.n_shingles"), percent))
-        labels, found = joined_by(pairs.select(F.col("doc_id").alias("a"), F.col("hub.doc_id").alias("b")).distinct())
+        pairs = members.join(groups.select("key", "hub"), "key").where(F.col("label") != F.col("hub.label"))
+        pairs = pairs.select(F.col("doc_id").alias("a"), F.col("hub.doc_id").alias("b")).distinct()
+        pairs = pairs.join(sketches.alias("x"), F.col("a") == F.col("x.doc_id")).join(
+            sketches.alias("y"), F.col("b") == F.col("y.doc_id")).where(_can_be_similar("x", "y", percent))
+        labels, found = joined_by(pairs.select("a", "b"))
         turn += 1
         if found <= nodes // 100:
             break
     members = table.join(labels, "doc_id")
     split = members.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
-    members = stored(members.join(split.select("key"), "key", "left_semi"), "rest")
-    a, b = members.alias("a"), members.alias("b")
-    rest = a.join(b, F.col("a.key") == F.col("b.key")).where(
-        (F.col("a.label") < F.col("b.label")) & _near_in_size(F.col("a.n_shingles"), F.col("b.n_shingles"), percent))
+    members = stored(members.join(split.select("key", "low"), "key").join(sketches, "doc_id"), "rest")
+    # The component of the smallest label is often the largest by far: its members only wait for others.
+    a, b = members.where("label > low").alias("a"), members.alias("b")
+    rest = a.join(b, (F.col("a.key") == F.col("b.key")) & (F.col("a.label") > F.col("b.label")) & _can_be_similar("a", "b", percent))
     labels, _ = joined_by(rest.select(F.col("a.doc_id").alias("a"), F.col("b.doc_id").alias("b")).distinct())
 
     named = first.join(labels, "doc_id", "left").select("set_key", F.coalesce("label", "doc_id").alias("found"))

@@ -45,6 +45,17 @@ def test_near_duplicates_equal_brute_force(spark):
     assert {r.doc_id for r in kept.collect()} == {d for d, v in got.items() if v[2]}
 
 
+def test_parity_sketches_never_differ_in_more_bits_than_sets_do():
+    rng = np.random.default_rng(1)
+    for size in (0, 1, 40, 900, 20_000):
+        pool = np.unique(rng.integers(0, 1 << 63, size, dtype=np.uint64) * np.uint64(2))
+        for share in (0.0, 0.5, 0.9, 1.0):
+            a, b = (pool[rng.random(len(pool)) < max(share, 0.1)] for _ in range(2))
+            bits = sum(int(x ^ y).bit_count() for x, y in zip(
+                near_duplicates.parity(a).view(np.uint64).tolist(), near_duplicates.parity(b).view(np.uint64).tolist(), strict=True))
+            assert bits <= len(np.setxor1d(a, b))
+
+
 def test_near_duplicates_of_odd_tables(spark):
     kind = "doc_id long, text string"
     assert near_duplicates.near_duplicates(spark.createDataFrame([], kind)).count() == 0
