@@ -76,13 +76,15 @@ def greater_than(df: DataFrame, column: Column | str, bound: Column | str, keep:
 @dataclass(frozen=True)
 class Rule:
     """One declared data test: ``check`` is not_null, unique, accepted_values,
-    relationships, at_least or greater_than."""
+    relationships, at_least or greater_than.  ``only`` is a condition on the
+    rows that a uniqueness rule looks at."""
 
     table: str
     column: str
     check: str
     arg: object = None
     parent: tuple[str, str] | None = field(default=None)
+    only: str | None = None
 
 
 REPORT_SCHEMA = StructType([
@@ -142,13 +144,16 @@ def run_checks(spark: SparkSession, tables: Mapping[str, DataFrame], rules: Sequ
         elif rule.check in ROW_CHECKS:
             by_table.setdefault(rule.table, []).append(rule)
         elif rule.check == "unique":
-            failures = unique(tables[rule.table], rule.column).agg(F.count(F.lit(1)).alias("failures"))
+            rows = tables[rule.table].where(rule.only) if rule.only else tables[rule.table]
+            failures = unique(rows, rule.column).agg(F.count(F.lit(1)).alias("failures"))
             parts.append(failures.select(F.lit(rule.table).alias("table_name"), F.lit(rule.column).alias("column_name"),
                                          F.lit("unique").alias("check_name"), F.col("failures").cast("long")))
         elif rule.check == "relationships":
             ptable, pcol = rule.parent
-            orphans = relationships(tables[rule.table], rule.column, tables[ptable], pcol)
-            failures = orphans.agg(F.count(F.lit(1)).alias("failures"))
+            # Rows are counted per value first, so a value with very many rows is one row in the join.
+            counts = tables[rule.table].groupBy(rule.column).agg(F.count(F.lit(1)).alias("n"))
+            orphans = relationships(counts, rule.column, tables[ptable], pcol)
+            failures = orphans.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("failures"))
             parts.append(failures.select(F.lit(rule.table).alias("table_name"), F.lit(rule.column).alias("column_name"),
                                          F.lit("relationships").alias("check_name"), F.col("failures").cast("long")))
         else:

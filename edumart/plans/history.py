@@ -58,10 +58,8 @@ def snapshot_run(lake: Lake, name: str, source: DataFrame, key: str, as_of: dt.d
     run appends the versions it closed to), so a run's writes grow with the
     number of keys and changes, never with the length of the history.
     """
-    previous = lake.current_version("gold", f"{name}_open")
-    if previous is None:
-        # A run in a new process continues from the durable marker.
-        previous = lake.marked_version("gold", f"{name}_open")
+    # The durable marker moves only after the check below, so no run builds on a rejected one.
+    previous = lake.marked_version("gold", f"{name}_open")
     run = 0 if previous is None else previous + 1
     empty = h.empty_history(lake.spark, source)
     open_now = empty if previous is None else lake.read_version("gold", f"{name}_open", previous)

@@ -23,6 +23,11 @@ def _pk(table: str, column: str) -> list[q.Rule]:
     return [R(table, column, "not_null"), R(table, column, "unique")]
 
 
+def _history_key(table: str, column: str) -> list[q.Rule]:
+    """A history table has a row per version of a key, of which one at most is open."""
+    return [R(table, column, "not_null"), R(table, column, "unique", only="dbt_valid_to IS NULL")]
+
+
 def _nn(table: str, *columns: str) -> list[q.Rule]:
     return [R(table, c, "not_null") for c in columns]
 
@@ -95,9 +100,9 @@ def declared_rules() -> list[q.Rule]:
     rules += _pk("dim_campaigns", "campaign_sk") + _pk("dim_campaigns", "campaign_id") + [
         R("dim_campaigns", "end_date", "greater_than", "start_date")]
     rules += _pk("dim_date", "date_key")
-    rules += _pk("users_snapshot", "user_id") + _nn("users_snapshot", "email", "signup_date")
-    rules += _pk("courses_snapshot", "course_id") + [R("courses_snapshot", "price", "at_least", 0)]
-    rules += _pk("instructors_snapshot", "instructor_sk") + _pk("instructors_snapshot", "instructor_id") + [
+    rules += _history_key("users_snapshot", "user_id") + _nn("users_snapshot", "email", "signup_date")
+    rules += _history_key("courses_snapshot", "course_id") + [R("courses_snapshot", "price", "at_least", 0)]
+    rules += _history_key("instructors_snapshot", "instructor_sk") + _history_key("instructors_snapshot", "instructor_id") + [
         R("instructors_snapshot", "rating", "at_least", 0)]
     return rules
 
@@ -138,8 +143,7 @@ def data_tests_run(spark: SparkSession, source_dir: str, lake_root: str | None =
     for name, src, key in [("users_snapshot", users_source(b.users), "user_id"),
                            ("courses_snapshot", courses_source(b.courses), "course_id"),
                            ("instructors_snapshot", instructors_source(b.instructors), "instructor_id")]:
-        history = snapshot_run(lake, name, src, key, as_of)
-        tables[name] = history.filter(F.col("dbt_valid_to").isNull())
+        tables[name] = snapshot_run(lake, name, src, key, as_of)
     return q.run_checks(spark, tables, declared_rules())
 
 

@@ -124,8 +124,12 @@ class Lake:
         self._stats[(layer, name, version)] = dict(values)
 
     def versions_up_to(self, layer: str, name: str, version: int, column: str) -> DataFrame:
-        """Every version folder's rows, keeping those whose ``column`` (their version number) is at most ``version``."""
-        return self.spark.read.parquet(f"{self.path(layer, name)}/v*").filter(F.col(column) <= F.lit(version))
+        """The rows of all version folders up to ``version``, whose ``column`` holds their version number.
+
+        Later folders aren't opened, so a run that is tried again can rewrite its own.
+        """
+        folders = ",".join(f"v{v:08d}" for v in range(version + 1))
+        return self.spark.read.parquet(f"{self.path(layer, name)}/{{{folders}}}").filter(F.col(column) <= F.lit(version))
 
     def version_stats(self, layer: str, name: str, version: int) -> dict | None:
         """The aggregates observed when ``version`` was committed, or None if none were kept."""

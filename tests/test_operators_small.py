@@ -302,3 +302,30 @@ def test_keyed_log_compaction_keeps_the_table(spark):
     assert after == [(1, "a2"), (2, "b3")]
     rows, mark = log.state(2)
     assert rows == 5 and mark == T3  # rows appended so far; only emptiness matters
+
+
+def test_snapshot_run_after_a_rejected_one(spark):
+    from edumart.plans.history import SnapshotError, snapshot_run
+    from edumart.session import new_run_dir
+    from edumart.sources.lake import Lake
+
+    kind = "id long, v string, updated_at timestamp_ntz"
+    first = spark.createDataFrame([(1, "a", dt.datetime(2024, 1, 1)), (2, "b", dt.datetime(2024, 1, 1))], kind)
+    bad = spark.createDataFrame([(3, "x", dt.datetime(2024, 1, 2)), (3, "y", dt.datetime(2024, 1, 2))], kind)
+    good = spark.createDataFrame([(1, "c", dt.datetime(2024, 1, 2)), (2, "b", dt.datetime(2024, 1, 1))], kind)
+    lake = Lake(spark, new_run_dir(spark, "rejected"))
+    snapshot_run(lake, "h", first, "id", dt.datetime(2024, 1, 1, 12))
+    with pytest.raises(SnapshotError):
+        snapshot_run(lake, "h", bad, "id", dt.datetime(2024, 1, 3))
+    history_rows = snapshot_run(lake, "h", good, "id", dt.datetime(2024, 1, 3))
+    got = sorted((r.id, r.v, r.dbt_valid_to is None) for r in history_rows.collect())
+    assert got == [(1, "a", False), (1, "c", True), (2, "b", True)]
+
+
+def test_relationship_failures_count_rows_not_values(spark):
+    child = spark.createDataFrame([(7,), (7,), (8,), (1,), (None,)], "k long")
+    tables = {"child": child, "parent": spark.createDataFrame([(1,)], "k long")}
+    rules = [quality.Rule("child", "k", "relationships", parent=("parent", "k")),
+             quality.Rule("child", "k", "unique", only="k > 7")]
+    got = {r.check_name: (r.failures, r.status) for r in quality.run_checks(spark, tables, rules).collect()}
+    assert got == {"relationships": (3, "fail"), "unique": (0, "pass")}
