@@ -5,7 +5,7 @@ whole-stage code generation and need no Python at run time.
 """
 
 from edumart.functions.calendar import calendar_days, date_parts, month_start, ts_literal
-from edumart.functions.keys import NULL_TOKEN, key_text, scd_id, surrogate_key
+from edumart.functions.keys import NULL_TOKEN, key_text, surrogate_key
 from edumart.functions.numeric import percent, ratio
 
 __all__ = [
@@ -16,7 +16,6 @@ __all__ = [
     "month_start",
     "percent",
     "ratio",
-    "scd_id",
     "surrogate_key",
     "ts_literal",
 ]

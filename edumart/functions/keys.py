@@ -36,29 +36,9 @@ def surrogate_key(*cols: Column | str, types=None) -> Column:
     """MD5 surrogate key over ``cols``.
 
     ``types`` lists the Spark data type of each column where it matters
-    (timestamps); without it every value is cast to text.  Use
-    :func:`surrogate_key_of` to take the types from a DataFrame.
+    (timestamps); without it every value is cast to text.
     """
     types = list(types) if types is not None else [None] * len(cols)
     parts = [key_text(c, t) for c, t in zip(cols, types)]
     joined = parts[0] if len(parts) == 1 else F.concat_ws("-", *parts)
     return F.md5(joined)
-
-
-def surrogate_key_of(df, *names: str) -> Column:
-    """Surrogate key over columns of ``df``, formatting each by its type."""
-    fields = {f.name: f.dataType for f in df.schema.fields}
-    return surrogate_key(*names, types=[fields[n] for n in names])
-
-
-def scd_id(key: Column | str, updated_at: Column | str) -> Column:
-    """Identifier of one type-2 version: MD5 of the key and its update time joined by ``|``."""
-    k = F.col(key) if isinstance(key, str) else key
-    u = F.col(updated_at) if isinstance(updated_at, str) else updated_at
-    return F.md5(
-        F.concat_ws(
-            "|",
-            F.coalesce(k.cast("string"), F.lit("")),
-            F.coalesce(F.date_format(u, "yyyy-MM-dd HH:mm:ss.SSSSSS"), F.lit("")),
-        )
-    )

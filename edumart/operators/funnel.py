@@ -49,22 +49,15 @@ def user_course_funnel(events: DataFrame) -> DataFrame:
     Exactly one of the four totals is positive in each row, and the totals add
     up to the number of event rows.  Null ids are group values.
     """
-    n = F.col("n")
-    t = F.col("event_type")
-    return (
-        events.groupBy("user_id", "course_id", "event_type")
-        .agg(F.min("event_timestamp").alias("first_event_time"), F.count(F.lit(1)).alias("n"))
-        .select(
-            "user_id",
-            "course_id",
-            "event_type",
-            "first_event_time",
-            F.when(t == "view", n).otherwise(0).cast("long").alias("total_views"),
-            F.when(t == "enrollment", n).otherwise(0).cast("long").alias("total_enrolls"),
-            F.when(t == "completion", n).otherwise(0).cast("long").alias("total_completes"),
-            F.when(t == "feedback", n).otherwise(0).cast("long").alias("total_feedbacks"),
-        )
-    )
+    groups = events.groupBy("user_id", "course_id", "event_type").agg(
+        F.min("event_timestamp").alias("first_event_time"), F.count(F.lit(1)).alias("n"))
+    return groups.select("user_id", "course_id", "event_type", "first_event_time", *stage_totals("n"))
+
+
+def stage_totals(count: str) -> list[Column]:
+    """The four totals of a funnel row: its ``count`` under its own event type, 0 under the others."""
+    names = {"view": "total_views", "enrollment": "total_enrolls", "completion": "total_completes", "feedback": "total_feedbacks"}
+    return [F.when(_is(tag), F.col(count)).otherwise(0).cast("long").alias(name) for tag, name in names.items()]
 
 
 FUNNEL_COLUMNS = [

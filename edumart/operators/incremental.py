@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
 from edumart.functions.calendar import ts_literal
-from edumart.operators.funnel import enrich_funnel, user_course_funnel
+from edumart.operators.funnel import enrich_funnel, stage_totals, user_course_funnel
 
 
 def _cols(keys: str | Sequence[str]) -> list[str]:
@@ -54,17 +54,17 @@ def one_per_key(batch: DataFrame, keys: str | Sequence[str], order_by: Sequence[
     """
     keys = _cols(keys)
     cols = batch.columns
-    has_key = F.lit(True)
+    keyless = F.lit(False)
     for k in keys:
-        has_key = has_key & F.col(k).isNotNull()
-    keyed, unkeyed = batch.filter(has_key), batch.filter(~has_key)
+        keyless = keyless | F.col(k).isNull()
     row = F.struct(*[F.col(c) for c in cols])
     if order_by:
         pick = F.max_by(row, F.struct(*[F.col(c) for c in order_by]))
     else:
         pick = F.max(row)
-    reduced = keyed.groupBy(*keys).agg(pick.alias("_row")).select("_row.*")
-    return reduced.select(*cols).unionByName(unkeyed.select(*cols))
+    # A row without a key gets a number of its own, so it is a group of its own.
+    grouped = batch.withColumn("_own", F.when(keyless, F.monotonically_increasing_id())).groupBy(*keys, "_own")
+    return grouped.agg(pick.alias("_row")).select("_row.*")
 
 
 def _conform(target: DataFrame, batch: DataFrame, columns: str) -> tuple[DataFrame, DataFrame]:
@@ -183,6 +183,18 @@ def apply_load_batches(target: DataFrame, loads: DataFrame, key: str, time_col:
 FUNNEL_KEYS = ("user_id", "course_id", "event_type")
 
 
+def funnel_of_changes(changes: DataFrame) -> DataFrame:
+    """The user-course funnel of event rows that were added (``_change`` 1) and taken away again (-1).
+
+    An added row and its removal cancel out under their event time.  A group of
+    which nothing is left stays, with totals of 0 and no first time.
+    """
+    times = changes.groupBy(*FUNNEL_KEYS, "event_timestamp").agg(F.sum("_change").alias("n"))
+    groups = times.groupBy(*FUNNEL_KEYS).agg(
+        F.min(F.when(F.col("n") > 0, F.col("event_timestamp"))).alias("first_event_time"), F.sum("n").alias("n"))
+    return groups.select(*FUNNEL_KEYS, "first_event_time", *stage_totals("n"))
+
+
 def refresh_funnel(target: DataFrame, all_events: DataFrame, mode: str = "new_groups",
                    new_events: DataFrame | None = None) -> DataFrame:
     """Next state of the user-course funnel table after new events arrived.

@@ -25,14 +25,6 @@ FEED_TIME = {
     "feedbacks": "submitted_at",
     "user_interactions": "timestamp",
 }
-# The tag each funnel feed carries in the unified event log.
-FEED_EVENT_TYPE = {
-    "enrollments": "enrollment",
-    "course_views": "view",
-    "completions": "completion",
-    "feedbacks": "feedback",
-}
-
 # The load-time column declared for each source, used by freshness reports.
 LOADED_AT_FIELD = {
     "users": "updated_at",

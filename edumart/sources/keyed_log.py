@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from edumart.operators import incremental as inc
 from edumart.sources.lake import Lake
 
-# Column holding the load (run or micro-batch) that wrote a log row.
+# Column holding the micro-batch that wrote a log row.
 BATCH_COL = "_batch"
 
 
@@ -59,11 +59,13 @@ class KeyedLog:
         compacted snapshot, which holds only their latest versions; superseded
         rows never count, so every reader gets the same answer.
         """
-        log = self.lake.versions_up_to(self.layer, self.name, last, BATCH_COL)
         compacted = self.compacted_at()
-        if compacted is not None and compacted <= last:
-            snapshot = self.lake.spark.read.parquet(self._compacted_path(compacted))
-            log = log.filter(F.col(BATCH_COL) > F.lit(compacted)).unionByName(snapshot)
+        if compacted is None or compacted > last:
+            log = self.lake.versions_up_to(self.layer, self.name, last, BATCH_COL)
+        else:
+            log = self.lake.spark.read.parquet(self._compacted_path(compacted))
+            if compacted < last:
+                log = log.unionByName(self.lake.versions_up_to(self.layer, self.name, last, BATCH_COL, first=compacted + 1))
         return log.filter(F.col(BATCH_COL) >= F.lit(first))
 
     def _compacted_path(self, version: int) -> str:

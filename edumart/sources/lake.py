@@ -81,9 +81,6 @@ class Lake:
     def current_version(self, layer: str, name: str) -> int | None:
         return self._versions.get((layer, name))
 
-    def has_version(self, layer: str, name: str) -> bool:
-        return (layer, name) in self._versions
-
     def commit(self, df: DataFrame, layer: str, name: str, version: int | None = None,
                stats: dict[str, Column] | None = None, merge_stats=None) -> DataFrame:
         """Write the next state of a table to a new version folder and return a scan of it.
@@ -117,18 +114,12 @@ class Lake:
             self._stats[(layer, name, version)] = dict(values)
         return self.spark.read.parquet(path)
 
-    def record_stats(self, layer: str, name: str, version: int, values: dict, schema) -> None:
-        """Replace the aggregates kept beside ``version`` (for example running totals)."""
-        row = self.spark.createDataFrame([tuple(values[k] for k in schema.names)], schema).coalesce(1)
-        row.write.mode("overwrite").parquet(f"{self.path(layer, name)}/_stats/v{version:08d}")
-        self._stats[(layer, name, version)] = dict(values)
-
-    def versions_up_to(self, layer: str, name: str, version: int, column: str) -> DataFrame:
-        """The rows of all version folders up to ``version``, whose ``column`` holds their version number.
+    def versions_up_to(self, layer: str, name: str, version: int, column: str, first: int = 0) -> DataFrame:
+        """The rows of the version folders ``first`` to ``version``, whose ``column`` holds their version number.
 
-        Later folders aren't opened, so a run that is tried again can rewrite its own.
+        Other folders aren't opened, so a run that is tried again can rewrite its own.
         """
-        folders = ",".join(f"v{v:08d}" for v in range(version + 1))
+        folders = ",".join(f"v{v:08d}" for v in range(first, version + 1))
         return self.spark.read.parquet(f"{self.path(layer, name)}/{{{folders}}}").filter(F.col(column) <= F.lit(version))
 
     def version_stats(self, layer: str, name: str, version: int) -> dict | None:
@@ -151,9 +142,6 @@ class Lake:
             return self.spark.createDataFrame([], schema)
         return None
 
-    def version_path(self, layer: str, name: str, version: int) -> str:
-        return self._version_path(layer, name, version)
-
     def read_version(self, layer: str, name: str, version: int) -> DataFrame:
         return self.spark.read.parquet(self._version_path(layer, name, version))
 

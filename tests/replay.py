@@ -19,11 +19,13 @@ def _none(v):
     return None if pd.isna(v) else v
 
 
-def replay_feed(folder: str, feed: str) -> list[tuple]:
-    """Stored rows (event type, id, user, course, time) after applying every load batch in order."""
+def replay_feed(folder: str, feed: str, last_load=None) -> list[tuple]:
+    """Stored rows (event type, id, user, course, time) after applying every load batch up to ``last_load`` in order."""
     tag, id_col, t_col, tie = FEEDS[feed]
     cols = [id_col, "user_id", "course_id", t_col, "_loaded_at"] + ([tie] if tie else [])
     df = pq.read_table(f"{folder}/{feed}.parquet", columns=cols).to_pandas()
+    if last_load is not None:
+        df = df[df["_loaded_at"] <= last_load]
     stored: list[dict] = []
     for _, batch in sorted(df.groupby("_loaded_at", dropna=False), key=lambda kv: kv[0]):
         rows = batch.to_dict("records")
