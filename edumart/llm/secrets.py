@@ -2,14 +2,15 @@
 
 Patterns find assignments to telling names, access keys and long hexadecimal
 strings.  Any other long string is judged by two Markov models of its
-characters, one trained on random strings and one on ordinary words: it is a
-secret when the random model explains it far better.
+characters, one trained on random strings and one on ordinary words and
+identifiers: it is a secret when the random model explains it far better.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterable, Iterator
+from importlib.resources import files
 
 import numpy as np
 import pyarrow as pa
@@ -38,45 +39,69 @@ SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end"
 FOUND = "doc_id long, spans array<struct<kind: string, start: long, end: long>>"
 
 
+def ordinary_identifiers() -> list[str]:
+    """Names and URL paths from public source code and documentation, many with digits or inner capitals."""
+    return files("edumart.llm").joinpath("data/identifiers.txt").read_text("ascii").split()
+
+
 def labelled_samples(docs: DataFrame, n_random: int = 20_000) -> DataFrame:
-    """Training strings with the label ``random``: digests in two notations, and the words of all texts.
+    """Training strings with the label ``random``: digests in four notations, and the words of all texts.
 
-    The random side is ``n_random`` digests of numbers, half hexadecimal and half
-    base 64, so it is the same at every run and every input size.
+    The random side is ``n_random`` digests of numbers, in hexadecimal and base 64
+    and each in the other case too, so it is the same at every run and every input
+    size.
     """
     digest = F.sha2(F.col("id").cast("string"), 256)
-    made = docs.sparkSession.range(n_random).select(
-        F.when(F.col("id") % 2 == 0, digest).otherwise(F.base64(F.unhex(digest))).alias("text"), F.lit(True).alias("random"))
+    base64 = F.base64(F.unhex(digest))
+    notation = F.when(F.col("id") % 4 == 0, digest).when(F.col("id") % 4 == 1, base64).when(
+        F.col("id") % 4 == 2, F.upper(digest)).otherwise(F.lower(base64))
+    made = docs.sparkSession.range(n_random).select(notation.alias("text"), F.lit(True).alias("random"))
     return made.unionByName(docs.select(F.col("text").cast("string").alias("text"), F.lit(False).alias("random")))
 
 
-def train(samples: DataFrame, prior: float = 0.5) -> np.ndarray:
+def pairs_in(text: bytes) -> np.ndarray:
+    """How often each pair of neighbouring characters stands in a text in UTF-8."""
+    at = np.frombuffer(text.translate(PLACE), np.uint8).astype(np.int64)
+    return np.bincount(at[:-1] * SIZE + at[1:], minlength=SIZE * SIZE)
+
+
+def shares(counts: np.ndarray) -> np.ndarray:
+    """P(next | character) within a string; a character never seen has all others after it alike."""
+    inside = counts.reshape(SIZE, SIZE)[:-1, :-1]
+    totals = inside.sum(axis=1, keepdims=True)
+    return np.where(totals > 0, inside / np.maximum(totals, 1), 1 / (SIZE - 1))
+
+
+def train(samples: DataFrame, flat: float = 0.001) -> np.ndarray:
     """log P(next | character) under the random model less that under the ordinary one.
 
     Pairs of neighbouring characters are counted over all samples.  In ordinary
     texts, pairs of a letter and a digit don't count: that mixture marks the
-    strings looked for, which the texts may hold.  ``prior`` is added to every
-    pair, so an empty table gives flat models.
+    strings looked for, which the texts may hold.  They are learnt from ordinary
+    identifiers, which make up half of the ordinary model.  All is in shares, and
+    ``flat`` is the share of each model in which any character follows any other,
+    so a string's score doesn't depend on how large the corpus is.
     """
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros((2, SIZE * SIZE), np.int64)
         for batch in slices(batches):
             for random, text in zip(batch.column("random").to_pylist(), bytes_of(batch), strict=True):
-                at = np.frombuffer(text.translate(PLACE), np.uint8).astype(np.int64)
-                totals[int(random)] += np.bincount(at[:-1] * SIZE + at[1:], minlength=SIZE * SIZE)
+                totals[int(random)] += pairs_in(text)
         random, pair = totals.nonzero()
         yield pa.RecordBatch.from_arrays(
             [pa.array(random, pa.int64()), pa.array(pair, pa.int64()), pa.array(totals[random, pair])],
             names=["random", "pair", "n"])
 
     rows = samples.mapInArrow(count, "random long, pair long, n long").groupBy("random", "pair").agg(F.sum("n").alias("n"))
-    counts = np.full((2, SIZE, SIZE), prior)
+    counts = np.zeros((2, SIZE, SIZE))
     for random, pair, n in rows.collect():  # at most two rows for each pair of the alphabet
         counts[random].flat[pair] += n
-    counts[0][(GROUP[:, None] != GROUP[None, :]) & (GROUP[:, None] < 2) & (GROUP[None, :] < 2)] = prior
-    chance = np.log(counts / counts.sum(axis=2, keepdims=True))
-    return chance[1] - chance[0]
+    counts[0][(GROUP[:, None] != GROUP[None, :]) & (GROUP[:, None] < 2) & (GROUP[None, :] < 2)] = 0
+    identifiers = sum(pairs_in(name.encode()) for name in ordinary_identifiers())
+    ordinary = (shares(counts[0]) + shares(identifiers)) / 2
+    chance = [np.log((1 - flat) * p + flat / (SIZE - 1)) for p in (ordinary, shares(counts[1]))]
+    return np.pad(chance[1] - chance[0], (0, 1))
 
 
 def randomness(text: str, ratio: np.ndarray) -> float:

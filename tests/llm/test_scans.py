@@ -80,6 +80,18 @@ def test_character_models_on_held_out_strings(spark, small):
     assert words and not any(secrets.randomness(w, ratio) > 14 for w in words)
 
 
+def test_scores_do_not_depend_on_corpus_size(spark, small):
+    docs = spark.read.parquet(f"{small}/documents.parquet").select("text")
+    once = secrets.train(secrets.labelled_samples(docs))
+    often = secrets.train(secrets.labelled_samples(docs.crossJoin(spark.range(100)).select("text")))
+    names = ["chapter12-introduction-to-the-theory", "covid19-vaccination-statistics", "en/2021/05/17/how-to-bake-bread",
+             "AbstractSingletonProxyFactoryBean"]
+    made = "q7Zt9XbK2mWv4LrP8sNd"  # made up for this test
+    for text in [*names, made]:
+        assert secrets.randomness(text, once) == pytest.approx(secrets.randomness(text, often))
+        assert (secrets.randomness(text, often) > 14) == (text == made)
+
+
 def test_licence_phrases_and_filled_in_notices(spark):
     mit = licenses.TEMPLATES[5][1].replace("any person", "any lucky or unlucky person")
     texts = [mit, "Words before. The MIT-License; mit license, CC BY", None, "", "of the and in to"]
