@@ -4,13 +4,16 @@ One automaton holds every run of words of all templates.  A document is streamed
 through it word by word, which gives at each word the longest run that also
 stands in some template.  Long runs of one template that follow each other
 closely are chained into a span, so a notice with a name or a year filled in is
-still one find.
+still one find.  Where spans of several templates overlap, the one that covers
+most words is reported.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
+from importlib.resources import files
 
 import numpy as np
 import pyarrow as pa
@@ -27,33 +30,16 @@ PHRASES = {
     "mit license": "mit",
 }
 
-# Notices and texts as licensors publish them, by label.
-TEMPLATES = [
-    ("apache", "Licensed under the Apache License, Version 2.0"),
-    ("apache", """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in
-     compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0
-     Unless required by applicable law or agreed to in writing, software distributed under the License is distributed
-     on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for
-     the specific language governing permissions and limitations under the License."""),
-    ("gpl-3", "This work is licensed under the GNU General Public License, version 3"),
-    ("gpl", """This program is free software: you can redistribute it and/or modify it under the terms of the GNU General
-     Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option)
-     any later version. This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY;
-     without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE."""),
-    ("mit", "Released under the MIT License"),
-    ("mit", """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
-     documentation files (the "Software"), to deal in the Software without restriction, including without limitation
-     the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and
-     to permit persons to whom the Software is furnished to do so, subject to the following conditions: The above
-     copyright notice and this permission notice shall be included in all copies or substantial portions of the
-     Software."""),
-    ("isc", """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is
-     hereby granted, provided that the above copyright notice and this permission notice appear in all copies."""),
-    ("bsd", """Redistribution and use in source and binary forms, with or without modification, are permitted provided that
-     the following conditions are met"""),
-    ("cc-by-nc", "Licensed under CC BY-NC 4.0"),
-    ("cc-by", "This work is licensed under a Creative Commons Attribution 4.0 International License"),
-]
+
+def published_templates() -> list[tuple[str, str]]:
+    """(label, text) of notices and full licence texts as licensors publish them."""
+    data = files("edumart.llm").joinpath("data")
+    notices = [tuple(line.split("\t")) for line in data.joinpath("license_notices.tsv").read_text("utf-8").splitlines()]
+    texts = sorted(data.joinpath("licenses").iterdir(), key=lambda file: file.name)
+    return notices + [(file.name.removesuffix(".txt"), file.read_text("utf-8")) for file in texts]
+
+
+TEMPLATES = published_templates()
 
 # A-Z become a-z; of the other ASCII characters only digits and a-z are parts of words.
 FOLD = bytes(
@@ -139,7 +125,8 @@ class LicenseFinder:
 
     A run counts from ``least`` words on.  Runs of one template with at most
     ``gap`` other words between them form a chain, which is a find when its runs
-    hold at least ``share`` of the template's words.
+    hold at least ``share`` of the template's words.  Of finds that lie mostly in
+    one another, the one with most matched words stays.
     """
 
     def __init__(self, templates: list[tuple[str, str]], phrases: dict[str, str], least: int = 4, gap: int = 8, share: float = 0.6):
@@ -149,6 +136,7 @@ class LicenseFinder:
         vocabulary = sorted({w for words in [*texts, *(p for p, _ in named)] for w in words})
         self.ids = {w: i for i, w in enumerate(vocabulary)}
         self.labels = [label for label, _ in templates]
+        self.sizes = [len(words) for words in texts]
         self.needed = [max(least, share * len(words)) for words in texts]
         self.automaton = Automaton([[self.ids[w] for w in words] for words in texts])
         self.phrases = [([self.ids[w] for w in words], label) for words, label in named]
@@ -168,10 +156,19 @@ class LicenseFinder:
         matches = defaultdict(list)
         for begin, end in edges.reshape(-1, 2)[np.diff(edges)[::2] >= self.least].tolist():
             for start, stop, owners in self.automaton.runs(tokens[begin:end].tolist(), self.least):
-                for k in range(len(self.labels)):
-                    if owners >> k & 1:
-                        matches[k].append((begin + start, begin + stop))
-        return mentions, [span for k, runs in matches.items() for span in self._chains(k, runs)]
+                while owners:
+                    matches[owners.bit_length() - 1].append((begin + start, begin + stop))
+                    owners ^= 1 << owners.bit_length() - 1
+        found = [(k, *span) for k, runs in matches.items() for span in self._chains(k, runs)]
+        return mentions, self._best(found)
+
+    def _best(self, found: list[tuple[int, int, int, int]]) -> list[tuple]:
+        """The finds that cover most; of equal ones, that of the template which is matched most fully."""
+        best = []
+        for k, start, end, matched in sorted(found, key=lambda f: (-f[3], -f[3] / self.sizes[f[0]], f)):
+            if all(2 * (min(end, b) - max(start, a)) <= end - start for _, a, b, _ in best):
+                best.append((self.labels[k], start, end, matched))
+        return sorted(best, key=lambda span: span[1])
 
     def _chains(self, k: int, runs: list[tuple[int, int]]) -> Iterator[tuple]:
         start, end = runs[0]
@@ -182,10 +179,16 @@ class LicenseFinder:
                 end = b
                 continue
             if matched >= self.needed[k]:
-                yield self.labels[k], start, end, matched
+                yield start, end, matched
             start, end, matched = a, b, b - a
 
 
+@lru_cache(maxsize=1)
+def _finder(templates: tuple[tuple[str, str], ...], phrases: tuple[tuple[str, str], ...]) -> LicenseFinder:
+    """The finder of these templates, built once in each worker process."""
+    return LicenseFinder(list(templates), dict(phrases))
+
+
 def find_licenses(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES, phrases: dict[str, str] = PHRASES) -> DataFrame:
     """doc_id, n_words, mentions of licence names and spans of licence templates in every whole text.
 
@@ -195,7 +198,7 @@ def find_licenses(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES,
     """
 
     def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        finder = LicenseFinder(templates, phrases)
+        finder = _finder(tuple(templates), tuple(phrases.items()))
         for batch in slices(batches):
             split = [words_of(t) for t in bytes_of(batch)]
             found = [finder.find(words) for words in split]

@@ -102,6 +102,22 @@ def test_licence_phrases_and_filled_in_notices(spark):
     assert [(got[i].n_base, got[i].labels, got[i].score) for i in (2, 3, 4)] == [(0, "", 0.0)] * 3
 
 
+def test_full_texts_and_related_notices_get_their_own_label():
+    finder = licenses.LicenseFinder(licenses.TEMPLATES, licenses.PHRASES)
+    labels = lambda text: [span[0] for span in finder.find(licenses.words_of(text.encode()))[1]]
+    texts = {label: text for label, text in licenses.TEMPLATES if len(text) > 5000}
+    assert {"gpl-2", "gpl-3", "lgpl-3", "mpl-2", "cc0", "gfdl-1.3", "artistic", "apache"} <= set(texts)
+    for label, text in texts.items():
+        assert labels(f"Some words before. {text} Some words after.") == [label]
+    assert labels("licensed under a Creative Commons Attribution-NonCommercial 4.0 International License") == ["cc-by-nc"]
+    lesser = """This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser
+     General Public License as published by the Free Software Foundation; either version 2.1 of the License, or (at your
+     option) any later version."""
+    assert labels(lesser + " This library is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY") == ["lgpl-2.1"]
+    assert labels("""This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL
+     was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.""") == ["mpl-2"]
+
+
 def test_automaton_finds_all_longest_runs():
     rng = random.Random(4)
     lists = [[rng.randrange(3) for _ in range(12)] for _ in range(4)]
