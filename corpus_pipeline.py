@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from edumart.llm.lines import remove_boilerplate
 from edumart.llm.near_duplicates import keep_one_of_each
-from edumart.llm.packing import decompose
+from edumart.llm.packing import decompose, in_buckets
 from edumart.llm.quality import reject_poor
 from edumart.llm.secrets import labelled_samples, mask_secrets, train
 from edumart.llm.texts import stored
@@ -47,8 +47,8 @@ def safe_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Training sequences of power-of-two lengths, up to 2048 tokens."""
-    return decompose(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    """Training sequences of power-of-two lengths, up to 2048 tokens, stored with one folder for each length."""
+    return in_buckets(decompose(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")))
 
 
 STAGES = [
@@ -63,6 +63,7 @@ STAGES = [
 def run(spark: SparkSession, folder: str) -> DataFrame:
     """All stages over the table ``documents`` of a folder."""
     docs = spark.read.parquet(f"{folder}/documents.parquet")
-    for name, stage in STAGES:
+    *before, (_, last) = STAGES
+    for name, stage in before:
         docs = stored(stage(spark, docs, folder), name.replace(" ", "-"))
-    return docs
+    return last(spark, docs, folder)  # already stored, in its buckets

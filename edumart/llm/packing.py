@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from edumart.llm.parts import PartEncoder
 from edumart.llm.texts import keyed_text, read_table, slices, texts_of
+from edumart.session import new_run_dir
 
 PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary"
 
@@ -107,6 +108,13 @@ def write_buckets(pieces: DataFrame, path: str) -> None:
     pieces.write.partitionBy("length").parquet(path)
 
 
+def in_buckets(pieces: DataFrame) -> DataFrame:
+    """The same pieces, written to buckets in the cluster's shared folder and read from there."""
+    path = new_run_dir(pieces.sparkSession, "buckets")
+    write_buckets(pieces, path)
+    return pieces.sparkSession.read.schema(pieces.schema).parquet(path).select(*pieces.columns)
+
+
 def piece_digests(pieces: DataFrame) -> DataFrame:
     """One row for each piece: where it stands in its document and its sequence, and a checksum of its ids."""
     return pieces.select(

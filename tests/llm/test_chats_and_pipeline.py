@@ -3,6 +3,7 @@
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from edumart.llm.tool_calls import link_tool_calls
@@ -67,3 +68,6 @@ def test_every_stage_returns_the_columns_of_documents(spark, small):
 def test_the_pipeline_packs_what_is_left(spark, small):
     packed = corpus_pipeline.run(spark, small)
     assert packed.count() > 0 and {"doc_id", "length", "ids"} <= set(packed.columns)
+    bucket = F.regexp_extract(F.input_file_name(), "/length=([0-9]+)/", 1)
+    buckets = packed.groupBy(bucket.alias("bucket")).agg(F.collect_set(F.octet_length("ids") / 4).alias("lengths")).collect()
+    assert len(buckets) > 1 and all(r.lengths == [float(r.bucket or 0)] for r in buckets)
