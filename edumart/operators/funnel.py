@@ -340,3 +340,36 @@ def funnel_by_campaign(flags: DataFrame, campaigns: DataFrame) -> DataFrame:
     return out.join(names, "campaign_id", "left").select(
         "campaign_id", "campaign_name", "pairs", *[s for s, _ in STAGES]
     )
+
+
+MONTHLY_SLICES = ["month", "course_id", "campaign_id", "is_premium"]
+
+
+def monthly_slices(events: DataFrame, users: DataFrame) -> DataFrame:
+    """The ordered funnel of each month by course, campaign of the first enrollment and premium flag.
+
+    Each month uses only its own events, and nulls are values.  A pair falls into one
+    row of its month, so the rows of any choice of slicers add up to its funnel.
+    """
+    dated = events.filter(F.col("event_timestamp").isNotNull()).withColumn("month", month_start("event_timestamp"))
+    flags = ordered_funnel(dated, keys=("month", *PAIR))
+    premium = users.groupBy("user_id").agg(F.max("is_premium").alias("is_premium"))  # repeated users are copies
+    return stage_counts(flags.join(premium, "user_id", "left"), by=MONTHLY_SLICES)
+
+
+def share_drift(events: DataFrame, courses: DataFrame, users: DataFrame, earlier: dt.datetime, loaded_at: str = "_loaded_at") -> DataFrame:
+    """Per course, the change of each stage's share between two builds of the funnel mart, in percentage points.
+
+    The earlier build sees the events loaded before ``earlier``, the later one all of
+    them.  Both come from one pass over the events: a funnel row belongs to the earlier
+    build if any of its events was loaded by then.  A course that the earlier build
+    lacks has null changes.
+    """
+    rows = events.groupBy(*PAIR, "event_type").agg(F.min(loaded_at).alias("since"))
+    rows = rows.join(courses.select("course_id"), "course_id").join(users.select("user_id"), "user_id")
+    before, tags = F.col("since") < ts_literal(earlier), ("enrollment", "view", "completion", "feedback")
+    counts = rows.groupBy(F.col("course_id").alias("course_key")).agg(
+        F.count_if(before).alias("earlier_total"), F.count(F.lit(1)).alias("later_total"),
+        *[F.count_if(before & _is(t)).alias(f"{t}_earlier") for t in tags], *[F.count_if(_is(t)).alias(f"{t}_later") for t in tags])
+    changes = [F.round(percent(f"{t}_later", "later_total") - percent(f"{t}_earlier", "earlier_total"), 2).alias(f"{t}_change") for t in tags]
+    return counts.select("course_key", "earlier_total", "later_total", *changes)

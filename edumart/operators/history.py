@@ -148,3 +148,18 @@ def overlapping_versions(history: DataFrame, key: str) -> DataFrame:
     return history.select(key, "dbt_valid_from", prev_end.alias("_prev_end")).filter(
         F.col("_prev_end") > F.col("dbt_valid_from")
     )
+
+
+def version_at(events: DataFrame, history: DataFrame, key: str, columns: list[str], time: str = "event_timestamp",
+               valid_from: str = "valid_from", valid_to: str = "valid_to") -> DataFrame:
+    """Every event with ``columns`` of the version of its ``key`` that was valid at its ``time``.
+
+    A version holds from its start, included, to its end, excluded; without an end it
+    still holds.  Versions of a key don't overlap, so there is one row per event, with
+    nulls where no version fits.  The join is on the key and the times only narrow it,
+    so adaptive execution can deal a very active key's events to several tasks.
+    """
+    at, start, end = F.col(f"e.{time}"), F.col(f"v.{valid_from}"), F.col(f"v.{valid_to}")
+    valid = (F.col(f"e.{key}") == F.col(f"v.{key}")) & (at >= start) & (end.isNull() | (at < end))
+    joined = events.alias("e").join(history.alias("v"), valid, "left")
+    return joined.select(*[F.col(f"e.{c}") for c in events.columns], *[F.col(f"v.{c}") for c in columns])

@@ -8,6 +8,8 @@ whose count is bounded by the calendar rather than by the data.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -184,3 +186,27 @@ def cohort_retention(users: DataFrame, events: DataFrame) -> DataFrame:
         F.col("active_users").cast("long"),
         (F.col("active_users") / F.col("cohort_size")).cast("double").alias("retention_rate"),
     )
+
+
+def growth_by_segment(history: DataFrame, key: str, segment: list[str], first: dt.date, last: dt.date,
+                      valid_from: str = "valid_from", valid_to: str = "valid_to") -> DataFrame:
+    """Daily total, new, churned and active keys and the churn rate of every segment in a type-2 history.
+
+    There is a row for each day from ``first`` to ``last`` and each segment, nulls being
+    values, whether anything changed that day or not.  ``total_users`` counts the distinct
+    keys that ever had a version in the segment.  A key that moves to another segment
+    counts as churned in one and as new in the other.
+    """
+    events = history.select(key, *segment, F.inline(F.array(
+        F.struct(F.lit("total").alias("change"), F.lit(None).cast("date").alias("date_key")),
+        F.struct(F.lit("new").alias("change"), F.col(valid_from).cast("date").alias("date_key")),
+        F.struct(F.lit("churned").alias("change"), F.col(valid_to).cast("date").alias("date_key")))))
+    events = events.filter((F.col("change") == "total") | F.col("date_key").between(F.lit(first), F.lit(last)))
+    counts = events.groupBy(*segment, "date_key", "change").agg(F.count_distinct(key).alias("n"))
+    # The total of a segment gives it a row on every day; the changes of a day then join its row.
+    days = F.sequence(F.lit(first), F.lit(last))
+    spread = counts.withColumn("date_key", F.explode(F.when(F.col("change") == "total", days).otherwise(F.array("date_key"))))
+    totals = spread.groupBy("date_key", *segment).agg(
+        *[F.coalesce(F.max(F.when(F.col("change") == c, F.col("n"))), F.lit(0)).alias(f"{c}_users") for c in ("total", "new", "churned")])
+    return totals.withColumn("active_users", F.col("total_users") - F.col("churned_users")).withColumn(
+        "churn_rate", F.col("churned_users") / F.col("total_users"))

@@ -107,12 +107,13 @@ def stg_interactions(user_interactions: DataFrame, keep: tuple[str, ...] = ()) -
     """The click stream with ``interaction_``-prefixed typed columns; event type case is kept.
 
     ``keep`` names source columns carried along unchanged (such as the load time).
+    A prefixed column that the feed doesn't have yet is left out.
     """
     return user_interactions.select(
         F.col("interaction_id").cast("long").alias("interaction_id"),
         F.col("user_id").cast("long").alias("user_id"),
         F.col("course_id").cast("long").alias("course_id"),
-        *[F.col(src).cast(t).alias(dst) for src, dst, t in INTERACTION_COLUMNS],
+        *[F.col(src).cast(t).alias(dst) for src, dst, t in INTERACTION_COLUMNS if src in user_interactions.columns],
         *keep,
     )
 

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from edumart.operators import events as ev
 from edumart.operators import funnel, staging, star
+from edumart.operators.events import EVENT_TYPES
 from edumart.session import new_run_dir
-from edumart.sources.bronze import Bronze
+from edumart.sources.bronze import EVENT_FEEDS, Bronze
 from edumart.sources.lake import Lake
 
 
@@ -175,6 +178,21 @@ def funnel_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
     return funnel.funnel_by_month(funnel_events(Bronze(spark, source_dir)))
 
 
+def sliced_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ordered funnel for every combination of month, course, campaign and premium flag."""
+    b = Bronze(spark, source_dir)
+    events = ev.events_from_feeds(b.enrollments, b.course_views, b.completions, b.feedbacks, payload=True)
+    return funnel.monthly_slices(events, b.users)
+
+
+def stage_share_drift(spark: SparkSession, source_dir: str, earlier: dt.datetime = dt.datetime(2024, 6, 24)) -> DataFrame:
+    """Per course, how each stage's share changed since the build of ``earlier``, for the weekly marketing review."""
+    b = Bronze(spark, source_dir)
+    feeds = [b[feed].select("user_id", "course_id", F.lit(tag).alias("event_type"), "_loaded_at")
+             for feed, tag in zip(EVENT_FEEDS, EVENT_TYPES, strict=True)]
+    return funnel.share_drift(reduce(DataFrame.unionByName, feeds), b.courses, b.users, earlier)
+
+
 def funnel_by_campaign(spark: SparkSession, source_dir: str) -> DataFrame:
     b = Bronze(spark, source_dir)
     return funnel.funnel_by_campaign(_pair_flags(b), b.campaigns)
@@ -309,6 +327,43 @@ o AS (
   FROM p)
 SELECT month, {_STAGE_SUMS} FROM o GROUP BY month"""
 
+SLICED_FUNNEL_SQL = f"""
+WITH {EVENTS_CTE},
+m AS (SELECT *, CAST(date_trunc('month', event_timestamp) AS DATE) AS month FROM ev WHERE event_timestamp IS NOT NULL),
+e AS (
+  SELECT month, user_id, course_id, campaign_id, event_timestamp AS fe FROM m WHERE event_type = 'enrollment'
+  QUALIFY row_number() OVER (PARTITION BY month, user_id, course_id ORDER BY event_timestamp, event_id) = 1),
+p AS (
+  SELECT month, user_id, course_id, min(event_timestamp) FILTER (WHERE event_type = 'view') AS fv,
+    min(event_timestamp) FILTER (WHERE event_type = 'completion') AS fc,
+    max(event_timestamp) FILTER (WHERE event_type = 'view') AS lv, max(event_timestamp) FILTER (WHERE event_type = 'completion') AS lc,
+    max(event_timestamp) FILTER (WHERE event_type = 'feedback') AS lf
+  FROM m GROUP BY ALL),
+u AS (SELECT user_id, any_value(is_premium) AS is_premium FROM users GROUP BY 1)
+SELECT p.month, p.course_id, e.campaign_id, u.is_premium, count(*) AS pairs, count(e.fe) AS enrolled,
+  count(*) FILTER (WHERE lv >= fe) AS viewed, count(*) FILTER (WHERE lc >= fv) AS completed, count(*) FILTER (WHERE lf >= fc) AS feedback
+FROM p LEFT JOIN e ON e.month = p.month AND e.user_id IS NOT DISTINCT FROM p.user_id AND e.course_id IS NOT DISTINCT FROM p.course_id
+LEFT JOIN u ON u.user_id = p.user_id GROUP BY 1, 2, 3, 4"""
+
+# Each build of the mart is formed by itself here, while the job forms both in one pass.
+STAGE_SHARE_DRIFT_SQL = """
+WITH ev AS (
+  SELECT 'enrollment' AS t, user_id, course_id, _loaded_at FROM enrollments
+  UNION ALL SELECT 'view', user_id, course_id, _loaded_at FROM course_views
+  UNION ALL SELECT 'completion', user_id, course_id, _loaded_at FROM completions
+  UNION ALL SELECT 'feedback', user_id, course_id, _loaded_at FROM feedbacks),
+f AS (
+  SELECT DISTINCT 'later' AS build, t, user_id, course_id FROM ev
+  UNION ALL SELECT DISTINCT 'earlier', t, user_id, course_id FROM ev WHERE _loaded_at < TIMESTAMP '2024-06-24'),
+c AS (
+  SELECT build, course_id, t, count(*) AS n FROM f JOIN courses USING (course_id) JOIN users USING (user_id) GROUP BY ALL),
+s AS (
+  SELECT build, course_id, sum(n)::BIGINT AS total, {shares} FROM c GROUP BY ALL)
+SELECT l.course_id, coalesce(e.total, 0), l.total, {changes}
+FROM (FROM s WHERE build = 'later') l LEFT JOIN (FROM s WHERE build = 'earlier') e ON e.course_id = l.course_id""".format(
+    shares=", ".join(f"floor((20000 * coalesce(sum(n) FILTER (WHERE t = '{t}'), 0) + sum(n)) / (2 * sum(n))) AS {t}" for t in EVENT_TYPES),
+    changes=", ".join(f"(l.{t} - e.{t}) / 100" for t in EVENT_TYPES))
+
 STAGE_FIRST_TIMES_SQL = f"""
 WITH {EVENTS_CTE}
 SELECT event_type, event_id, user_id, course_id, event_timestamp,

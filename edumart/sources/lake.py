@@ -145,18 +145,22 @@ class Lake:
     def read_version(self, layer: str, name: str, version: int) -> DataFrame:
         return self.spark.read.parquet(self._version_path(layer, name, version))
 
-    # Durable pointer to the latest committed version, for jobs that restart.
+    # Durable marks of committed versions, for jobs that restart.  Marks are only added, never
+    # rewritten, so a mark that breaks off while it is written leaves the earlier ones in place.
     def mark_current(self, layer: str, name: str, version: int) -> None:
-        marker = self.spark.createDataFrame([(version,)], "version long").coalesce(1)
-        marker.write.mode("overwrite").parquet(f"{self.path(layer, name)}/_current")
+        mark = self.spark.createDataFrame([(version,)], "version long").coalesce(1)
+        mark.write.mode("append").parquet(f"{self.path(layer, name)}/_marks")
         self._versions[(layer, name)] = version
 
     def marked_version(self, layer: str, name: str) -> int | None:
+        """The latest marked version; None only if no mark was ever written."""
         try:
-            row = self.spark.read.parquet(f"{self.path(layer, name)}/_current").first()
-        except AnalysisException:
+            marks = self.spark.read.schema("version long").parquet(f"{self.path(layer, name)}/_marks")
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return None
-        return None if row is None else int(row[0])
+        return marks.agg(F.max("version")).first()[0]
 
     def read_marked(self, layer: str, name: str) -> DataFrame | None:
         v = self.marked_version(layer, name)

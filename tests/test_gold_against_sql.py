@@ -40,6 +40,8 @@ ADDED = [
     ("funnel_mart_by_users", gold.funnel_mart_by_users, gold.FUNNEL_MART_BY_USERS_SQL, True),
     ("ordered_funnel_by_campaign_key", gold.ordered_funnel_by_campaign_key, gold.ORDERED_FUNNEL_BY_CAMPAIGN_KEY_SQL,
      False),
+    ("sliced_funnel", gold.sliced_funnel, gold.SLICED_FUNNEL_SQL, False),
+    ("stage_share_drift", gold.stage_share_drift, gold.STAGE_SHARE_DRIFT_SQL, False),
 ]
 
 
