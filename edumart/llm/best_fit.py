@@ -158,29 +158,40 @@ class Plan:
 class WordEncoder:
     """Encodes texts by a tokenizer that drops white space and never joins what it parts.
 
-    Each distinct word is encoded once.  Known words are forgotten when they take
+    Each distinct word is encoded once, and ``together`` of them as one text, which
+    costs far less than a call for each.  Known words are forgotten when they take
     about ``limit`` bytes.
     """
 
-    def __init__(self, tokenizer_file: str, limit: int = 128 << 20):
+    def __init__(self, tokenizer_file: str, limit: int = 128 << 20, together: int = 200):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.tokenizer.encode_special_tokens = True
-        self.limit, self.held = limit, 0
+        self.limit, self.together, self.held = limit, together, 0
         self.known: dict[str, bytes] = {}
 
+    def _learn(self, words: list[str]) -> None:
+        groups = [words[at : at + self.together] for at in range(0, len(words), self.together)]
+        for at in range(0, len(groups), 20):
+            some = groups[at : at + 20]
+            for group, found in zip(some, self.tokenizer.encode_batch([" ".join(g) for g in some], add_special_tokens=False), strict=True):
+                raw, start = np.array(found.ids, "<u4").tobytes(), 0
+                tokens = np.array(found.offsets, np.int64).reshape(-1, 2)[:, 0]
+                next_words = np.cumsum([len(w) + 1 for w in group])
+                for word, end in zip(group, (4 * np.searchsorted(tokens, next_words)).tolist(), strict=True):
+                    self.known[word] = raw[start:end]
+                    start = end
+        self.held += sum(200 + 4 * len(w) for w in words)
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """Little-endian unsigned 32-bit ids of each text."""
         if self.held > self.limit:
             self.known, self.held = {}, 0
-        known, split = self.known, [words_of(t) for t in texts]
-        new = list({w for words in split for w in words if w not in known})
-        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-            known[word] = np.array(found.ids, "<u4").tobytes()
-            self.held += 200 + 2 * len(word) + len(known[word])
-        return [b"".join([known[w] for w in words]) for words in split]
+        split = [words_of(t) for t in texts]
+        self._learn(list(set().union(*split).difference(self.known)))
+        return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
 
 def words_of(text: str) -> list[str]:
