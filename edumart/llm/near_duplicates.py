@@ -210,8 +210,12 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
 
 
 def keep_one_of_each(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """The rows of the documents that are kept, with all their columns."""
-    gone = near_duplicates(docs, width, percent).where(~F.col("kept")).select("doc_id").distinct()
+    """The rows of the documents that are kept, with all their columns.
+
+    The other ids are stored first, so that Spark knows whether they are few enough to
+    leave the texts where they are.
+    """
+    gone = stored(near_duplicates(docs, width, percent).where(~F.col("kept")).select("doc_id").distinct(), "gone")
     return docs.join(gone, "doc_id", "left_anti").select(*docs.columns)
 
 

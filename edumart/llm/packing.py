@@ -31,12 +31,12 @@ def piece_lengths(n: int, longest: int) -> list[int]:
 
 
 @lru_cache(maxsize=1)
-def file_encoder(tokenizer_file: str, together: int = 200) -> PartEncoder:
+def file_encoder(tokenizer_file: str, remembered: int = 1_000_000, together: int = 200) -> PartEncoder:
     """An encoder by a byte-level tokenizer's JSON file; names of special tokens in a text are ordinary text.
 
     Words that a space starts are encoded ``together`` as one text, since a call
     costs more than a word, and told apart by the bytes that their ids stand for.
-    A worker keeps the encoder, and with it the known parts, from task to task.
+    A worker keeps the encoder, and with it up to ``remembered`` parts, from task to task.
     """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
@@ -67,24 +67,25 @@ def file_encoder(tokenizer_file: str, together: int = 200) -> PartEncoder:
                     start = end
         return out
 
-    return PartEncoder(encode_many)
+    return PartEncoder(encode_many, remembered)
 
 
-def decompose(docs: DataFrame, tokenizer_file: str, longest: int = 2048, end_id: int = 1) -> DataFrame:
+def decompose(docs: DataFrame, tokenizer_file: str, longest: int = 2048, end_id: int = 1, remembered: int = 1_000_000) -> DataFrame:
     """Cut the tokens of every document, closed by ``end_id``, into pieces of power-of-two lengths.
 
     Returns doc_id, start (tokens of the document before the piece), length,
     doc_tokens (of the whole document), ids (little-endian unsigned 32-bit) and
     sequence_id, which no two pieces share.  A null or empty text is the closing
     id alone.  Repeated rows and null ids are packed like any other row, and
-    other columns are left out.  The work is one pass without a shuffle.
+    other columns are left out.  The work is one pass without a shuffle.  Fewer
+    ``remembered`` parts take less of a worker's memory, also in later jobs, and more time.
     """
     if longest < 1 or longest & (longest - 1):
         raise ValueError("the longest piece must be a power of two")
     end = np.array([end_id], "<u4").tobytes()
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = file_encoder(tokenizer_file)
+        encoder = file_encoder(tokenizer_file, remembered)
         for batch in slices(batches):
             rows: list[tuple] = []
             for doc_id, ids in zip(batch.column("doc_id").to_pylist(), encoder.encode(texts_of(batch)), strict=True):
