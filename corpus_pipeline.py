@@ -48,7 +48,8 @@ def safe_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 def sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Training sequences of power-of-two lengths, up to 2048 tokens, stored with one folder for each length."""
-    return in_buckets(decompose(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")))
+    tokenizer_file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return in_buckets(decompose(docs, tokenizer_file, remembered=200_000))  # workers also serve the other stages
 
 
 STAGES = [
