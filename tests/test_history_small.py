@@ -17,7 +17,7 @@ def day(n):
 
 @pytest.mark.parametrize("broken", range(3))
 def test_a_snapshot_run_that_breaks_off_loses_no_history(spark, monkeypatch, broken):
-    """The two commits and the mark of the third run fail in turn, each after its files were written or half-written."""
+    """The two commits and the mark of the third run fail in turn: a commit after its files were written, the mark before."""
     root = new_run_dir(spark, "history")
 
     def run(n, lake=None):
