@@ -127,6 +127,28 @@ def snapshot(history: DataFrame, source: DataFrame, key: str, as_of: dt.datetime
     return closed.select(*ordered).unionByName(newly_closed).unionByName(next_open)
 
 
+def history_of_deliveries(rows: DataFrame, key: str, load: str, updated_at: str = "updated_at") -> DataFrame:
+    """The history that one snapshot run for every load would leave, built at once from the rows of all loads.
+
+    Each run takes a key's row of latest ``updated_at`` in its load, and keys that a load
+    lacks stay open.  So an update becomes a version if the load that first brings it
+    brings nothing later, and no load before did.  Rows without a key, a load or an update time
+    take no part; of rows that differ in other columns only, the smallest counts.
+
+    Copies are reduced before the rows of a key meet, so only its distinct updates are ordered.
+    """
+    columns = [c for c in rows.columns if c != load]
+    known = rows.filter(F.col(key).isNotNull() & F.col(load).isNotNull() & F.col(updated_at).isNotNull())
+    updates = known.groupBy(key, updated_at).agg(F.min(F.struct(load, *columns)).alias("_row"))
+    later = Window.partitionBy(key).orderBy(F.col(updated_at).desc())
+    overtaken = F.min(f"_row.{load}").over(later.rowsBetween(Window.unboundedPreceding, -1)) <= F.col(f"_row.{load}")
+    versions = updates.withColumn("_overtaken", F.coalesce(overtaken, F.lit(False))).filter(~F.col("_overtaken"))
+    versions = versions.withColumn("dbt_valid_to", F.lag(updated_at).over(later))
+    versions = versions.select("_row.*", F.col(updated_at).alias("updated_at_"), F.col(updated_at).alias("dbt_valid_from"), "dbt_valid_to")
+    return versions.select(*columns, _version_id(key).alias("dbt_scd_id"), F.col("updated_at_").alias("dbt_updated_at"),
+                           "dbt_valid_from", "dbt_valid_to")
+
+
 def open_versions_per_key(history: DataFrame, key: str) -> DataFrame:
     """Keys holding more than one open version (empty when the history is sound)."""
     return (

@@ -75,6 +75,40 @@ def snapshot_run(lake: Lake, name: str, source: DataFrame, key: str, as_of: dt.d
     return all_closed.unionByName(written_open)
 
 
+def start_history(lake: Lake, name: str, history: DataFrame) -> DataFrame:
+    """Store a history built elsewhere as that of a first run; later ones continue it with :func:`snapshot_run`."""
+    if lake.marked_version("gold", f"{name}_open") is not None:
+        raise SnapshotError(f"{name}: there is a history already")
+    closed = F.col("dbt_valid_to").isNotNull()
+    written_closed = lake.commit(history.filter(closed).withColumn(RUN_COL, F.lit(0)), "gold", f"{name}_closed", version=0)
+    written_open = lake.commit(history.filter(~closed), "gold", f"{name}_open", version=0)
+    lake.mark_current("gold", f"{name}_open", 0)
+    return written_closed.drop(RUN_COL).unionByName(written_open)
+
+
+ENROLLMENT_TRACKED = ["enrollment_id", "user_id", "course_id", "enrollment_date", "campaign_id", "source", "is_trial"]
+
+ENROLLMENTS_HISTORY_SQL = """
+WITH taken AS (
+  SELECT * FROM enrollments QUALIFY row_number() OVER (PARTITION BY enrollment_id, _loaded_at ORDER BY updated_at DESC) = 1
+), versions AS (
+  SELECT * FROM taken QUALIFY updated_at > coalesce(max(updated_at) OVER (
+    PARTITION BY enrollment_id ORDER BY _loaded_at ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), TIMESTAMP '0001-01-01')
+)
+SELECT enrollment_id, user_id, course_id, enrollment_date, campaign_id, source, is_trial, updated_at AS dbt_valid_from,
+  lead(updated_at) OVER (PARTITION BY enrollment_id ORDER BY updated_at) AS dbt_valid_to
+FROM versions
+"""
+
+
+def enrollments_history(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
+    """The history of enrollments from all their deliveries and corrections, stored for later snapshot runs."""
+    lake = Lake(spark, lake_root or new_run_dir(spark, "history"))
+    rows = Bronze(spark, source_dir).enrollments.select(*ENROLLMENT_TRACKED, "updated_at", "_loaded_at")
+    history = start_history(lake, "enrollments_snapshot", h.history_of_deliveries(rows, "enrollment_id", "_loaded_at"))
+    return history_columns(history, ENROLLMENT_TRACKED)
+
+
 def single_run_user_history(spark: SparkSession, source_dir: str, as_of: dt.datetime = dt.datetime(2024, 7, 1),
                             lake_root: str | None = None) -> DataFrame:
     """User history after one snapshot run over every user."""
