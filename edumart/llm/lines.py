@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from edumart.llm.texts import read_table
+from edumart.llm.texts import free_name, read_table
 
 # log2 of a sketch's registers, and its standard error.
 SKETCH_BITS = 12
@@ -45,24 +45,26 @@ def boilerplate(places: DataFrame, sites: int) -> DataFrame:
     return counted.where(F.coalesce("exact", "about") >= sites).select("line", "first")
 
 
-def remove_boilerplate(docs: DataFrame, sites: int = 5, least_chars: int = 20, site_column: str = "source") -> DataFrame:
-    """The same rows and columns, with boilerplate lines cut from ``text``, and removed (how many were cut).
+def remove_boilerplate(docs: DataFrame, sites: int = 5, least_chars: int = 20, site_column: str = "source",
+                       count_column: str = "removed") -> DataFrame:
+    """The same rows and columns, with boilerplate lines cut from ``text``, and how many were cut in ``count_column``.
 
     Only the first place of a line, by doc_id, keeps it.  Lines of fewer than
     ``least_chars`` characters stay, since short ones meet by chance.  A null site
     counts as no site, and a null or empty text stays as it is.  Copies of a row
-    lose the same lines.
+    lose the same lines.  A column that is named like ``count_column`` is replaced.
     """
     places = line_places(docs, site_column, least_chars)
     cut = places.join(boilerplate(places, sites), "line").where(
         (F.col("row") != F.col("first.row")) | (F.col("place") != F.col("first.place")))
-    cut = cut.groupBy("row").agg(F.collect_set("place").alias("cut_places")).withColumnRenamed("row", "cut_row")
-    kept = F.filter(F.split("text", "\n"), lambda line, place: ~F.array_contains("cut_places", place))
-    joined = docs.join(cut, _row_key() == F.col("cut_row"), "left")
+    own = free_name(docs, "cut")
+    cut = cut.groupBy("row").agg(F.collect_set("place").alias("places")).select(F.struct("row", "places").alias(own))
+    kept = F.filter(F.split("text", "\n"), lambda line, place: ~F.array_contains(f"{own}.places", place))
+    joined = docs.join(cut, _row_key() == F.col(f"{own}.row"), "left")
     return joined.select(
-        *[F.when(F.col("cut_row").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")).alias("text")
-          if name == "text" else docs[name] for name in docs.columns],
-        F.coalesce(F.size("cut_places"), F.lit(0)).cast("long").alias("removed"))
+        *[F.when(F.col(own).isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")).alias("text")
+          if name == "text" else docs[name] for name in docs.columns if name.lower() != count_column.lower()],
+        F.coalesce(F.size(f"{own}.places"), F.lit(0)).cast("long").alias(count_column))
 
 
 def documents_without_boilerplate(spark: SparkSession, folder: str) -> DataFrame:

@@ -27,6 +27,14 @@ def stored(rows: DataFrame, label: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def free_name(rows: DataFrame, name: str) -> str:
+    """``name``, with underscores added until no column has it; case doesn't tell names apart."""
+    taken = {c.lower() for c in rows.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def keyed_text(docs: DataFrame, *more: str) -> DataFrame:
     """doc_id, text and the named columns only, so that other columns never reach a Python worker."""
     return docs.select("doc_id", F.col("text").cast("string").alias("text"), *more)
