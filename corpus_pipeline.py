@@ -17,7 +17,7 @@ from edumart.llm.near_duplicates import keep_one_of_each
 from edumart.llm.packing import decompose, in_buckets
 from edumart.llm.quality import reject_poor
 from edumart.llm.secrets import labelled_samples, mask_secrets, train
-from edumart.llm.texts import stored
+from edumart.llm.texts import free_name, stored
 
 
 def _measured(docs: DataFrame) -> DataFrame:
@@ -32,7 +32,8 @@ def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 def own_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without lines that stand on many sites; one of which nothing is left goes."""
-    done = remove_boilerplate(docs).where((F.col("removed") == 0) | F.col("text").rlike(r"\S"))
+    count = free_name(docs, "removed")
+    done = remove_boilerplate(docs, count_column=count).where((F.col(count) == 0) | F.col("text").rlike(r"\S"))
     return _measured(done).select(*docs.columns)
 
 
