@@ -13,6 +13,7 @@ from edumart.plans.quality import event_feed_rules
 from edumart.session import new_run_dir
 from edumart.sources.bronze import EVENT_FEEDS, FEED_TIME, Bronze
 from edumart.sources.lake import Lake
+from edumart.sources.waiting import WaitingLoads
 from tests.compare import assert_same_bag, check_against_sql, rows_of_spark
 
 
@@ -92,3 +93,22 @@ def test_a_repeated_id_fails_once_in_the_load_that_repeats_it(spark):
         rows = spark.createDataFrame([(i, day(n)) for i in ids], "view_id long, _loaded_at timestamp_ntz")
         tests.apply(tests.tested({"views": rows}), parents, day(n))
     assert [(r.loaded_at, r.failures) for r in tests.report().orderBy("loaded_at").collect()] == [(day(1), 0), (day(2), 1), (day(3), 2)]
+
+
+def test_loads_that_wait_together_are_tested_one_run_each(spark):
+    tests = daily.LoadTests(Lake(spark, new_run_dir(spark, "together")), [q.Rule("views", "view_id", "unique")])
+    parents = spark.createDataFrame([], "source string, value long, n long")
+    loads = [[1, 2, None, None], [2, 3], [2, 3, 3, 4, 4], [5, 1]]
+    rows = spark.createDataFrame([(i, day(n)) for n, ids in enumerate(loads, 1) for i in ids], "view_id long, _loaded_at timestamp_ntz")
+    tests.apply_all(tests.tested({"views": rows}), parents, [day(n) for n in (1, 2, 3, 4)])
+    assert [(r.loaded_at, r.failures) for r in tests.report().orderBy("loaded_at").collect()] == [
+        (day(1), 0), (day(2), 1), (day(3), 2), (day(4), 1)]
+    assert len(tests.runs.numbers) == 4
+
+
+def test_a_run_reads_only_the_files_of_its_load(spark):
+    rows = spark.createDataFrame([(i, day(1 + i % 3)) for i in range(30)], "id long, _loaded_at timestamp_ntz")
+    waiting = WaitingLoads(rows, [day(1), day(3), day(5)])
+    assert sorted(r.id for r in waiting[1].collect()) == list(range(2, 30, 3))
+    assert waiting[2].count() == 0
+    assert not set(waiting[0].inputFiles()) & set(waiting[1].inputFiles())
