@@ -171,3 +171,8 @@ def test_scans_of_an_empty_table(docs):
     none = docs.limit(0)
     assert licenses.find_licenses(none).count() == 0
     assert secrets.find_secrets(none, secrets.train(secrets.labelled_samples(none, 10))).count() == 0
+
+
+def test_every_character_has_codes_of_its_own():
+    texts = [chr(n).encode() for n in range(128, 3000)]
+    assert len({tuple(quality.codes(t)) for t in texts}) == len(texts)
