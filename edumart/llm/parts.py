@@ -18,9 +18,20 @@ RUN = re.compile(f"[{SPACE}][{SPACE}]|\0")
 PART = re.compile(f"[{SPACE}]+(?![^{SPACE}])|(?! )[{SPACE}]| ?[^{SPACE}]+")
 
 
+# Without any of these a text has no run.  Looking for each of them is much faster than the pattern.
+SIGNS = ["  ", " \n", "\n ", "\n\n", *re.findall(f"(?![ \n])[{SPACE}\0]", "".join(map(chr, range(0x3001))))]
+
+
+def may_have_runs(text: str) -> bool:
+    for sign in SIGNS:
+        if sign in text:
+            return True
+    return False
+
+
 def split_parts(text: str) -> list[str]:
     """The parts of a text; joined, they are the text."""
-    if RUN.search(text):
+    if may_have_runs(text) and RUN.search(text):
         return PART.findall(text)
     return text.replace(" ", "\0 ").replace("\n", "\0\n\0").split("\0")
 
@@ -42,6 +53,6 @@ class PartEncoder:
         if len(self.known) > self.limit:
             self.known.clear()
         known = self.known
-        new = list({p for parts in split for p in parts if p not in known})
+        new = list(set().union(*split).difference(known))
         known.update(zip(new, self.encode_many(new), strict=True))
-        return [b"".join([known[p] for p in parts]) for parts in split]
+        return [b"".join(map(known.__getitem__, parts)) for parts in split]

@@ -2,6 +2,7 @@
 
 import base64
 import os
+import re
 import zlib
 
 import numpy as np
@@ -10,7 +11,7 @@ import tiktoken
 from tokenizers import Tokenizer
 
 from edumart.llm import byte_bpe, packing
-from edumart.llm.parts import split_parts
+from edumart.llm.parts import RUN, SPACE, may_have_runs, split_parts
 
 DOCS = "doc_id long, text string, ids string, length long"  # the last two clash with names of the results
 TEXTS = [
@@ -34,6 +35,13 @@ def test_parts_make_up_the_text():
     assert all("".join(split_parts(t or "")) == (t or "") for t in TEXTS)
 
 
+def test_no_run_of_white_space_is_overlooked():
+    spaces = re.findall(f"[{SPACE}]", "".join(map(chr, range(0x10000))))
+    texts = [f"a{x}{y}b" for x in spaces for y in spaces] + ["a\0b"]
+    assert all(RUN.search(t) and may_have_runs(t) for t in texts)
+    assert not may_have_runs("plain words\nand lines, é 日本語")
+
+
 def test_pieces_cover_every_token_once(docs, folder):
     tokenizer = Tokenizer.from_file(f"{folder}/byte_bpe_50k.json")
     tokenizer.encode_special_tokens = True
